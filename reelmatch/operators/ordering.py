@@ -5,6 +5,13 @@ into one task.  Instead the rows are range-partitioned on the sort keys,
 sorted inside each partition, and numbered locally; a small table of
 per-partition row counts (one row per partition, or per partition and group)
 is prefix-summed and joined back to turn local numbers into global ones.
+
+Range partition bounds come from sampling, and the sample is seeded by the
+id of the RDD being sampled, so two evaluations of the same plan may split
+the rows differently.  The numbered rows are therefore checkpointed (to the
+session's checkpoint folder) before the counts are taken: the counts and the
+rows then come from one materialised copy, and a lost executor cannot
+re-split them.
 """
 
 from __future__ import annotations
@@ -50,6 +57,7 @@ def with_row_index(
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     stats = tagged.groupBy(_PID, *groups).agg(
         F.count(F.lit(1)).alias(_CNT), F.min(_MID).alias(_FIRST)
