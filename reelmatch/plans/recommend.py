@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch.operators.clean import clean_catalog, notebook_catalog
+from reelmatch.operators.evaluate import precision_at_k as evaluate_precision
+from reelmatch.operators.evaluate import precision_summary, tag_histogram
 from reelmatch.operators.features import with_vectors
 from reelmatch.operators.ordering import with_row_index
 from reelmatch.operators.topk import (
@@ -24,18 +26,34 @@ from reelmatch.sources.tables import read_movies, read_title_requests
 
 K = 19
 
-# The cleaned catalog and its token-count cells, shared by the reference SQL
-# of the recommendation queries below (DuckDB dialect).
-CLEAN_CATALOG_SQL = r"""
-clean AS (
-  SELECT line_no, movie_id, title, genres FROM (
-    SELECT *, row_number() OVER (PARTITION BY title ORDER BY line_no) AS rn
-    FROM movies
-    WHERE title IS NOT NULL AND genres IS NOT NULL AND genres <> '-')
-  WHERE rn = 1),
+# Reference SQL (DuckDB dialect).  ``_ranking_sql`` builds a brute-force
+# chain over every pair of catalog items: catalog, token-count cells, norms,
+# dot products, scores and the per-query ranking (place 1 is the best item).
+APP_CATALOG_SQL = """
+SELECT line_no, movie_id, title, genres FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY line_no) AS rn
+  FROM movies
+  WHERE title IS NOT NULL AND genres IS NOT NULL AND genres <> '-')
+WHERE rn = 1
+"""
+
+NOTEBOOK_CATALOG_SQL = """
+SELECT line_no, movie_id, title, genres FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY line_no) AS rn
+  FROM movies WHERE genres IS DISTINCT FROM '-')
+WHERE rn = 1
+"""
+
+RAW_CATALOG_SQL = "SELECT line_no, movie_id, title, genres FROM movies"
+
+
+def _ranking_sql(catalog_sql: str, distinct_tokens: bool = False) -> str:
+    count = "1" if distinct_tokens else "count(*)"
+    return rf"""WITH
+clean AS ({catalog_sql}),
 cells AS (
-  SELECT line_no, term, count(*) AS n FROM (
-    SELECT line_no, unnest(regexp_extract_all(lower(genres), '[\p{L}\p{N}_]{2,}')) AS term
+  SELECT line_no, term, {count} AS n FROM (
+    SELECT line_no, unnest(regexp_extract_all(lower(genres), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
     FROM clean)
   GROUP BY line_no, term),
 norms AS (
@@ -59,31 +77,48 @@ ranked AS (
   FROM scored)
 """
 
-RECOMMEND_SQL = "WITH " + CLEAN_CATALOG_SQL + r"""
+
+_APP = _ranking_sql(APP_CATALOG_SQL)
+_FIRST_CLEAN = "(SELECT min(line_no) FROM clean)"
+# The query line of the title on the first raw line, in the given catalog.
+_FIRST_TITLE = (
+    "(SELECT min(c.line_no) FROM clean c WHERE c.title = "
+    "(SELECT title FROM movies ORDER BY line_no LIMIT 1))"
+)
+
+RECOMMEND_SQL = _APP + rf"""
 SELECT (r.place - 1)::INT AS rank, c.line_no, c.movie_id, c.title, c.genres,
        round(sqrt(r.key), 6) AS score
 FROM ranked r JOIN clean c ON c.line_no = r.cb
-WHERE r.qa = (SELECT min(line_no) FROM clean) AND r.place BETWEEN 2 AND 20
+WHERE r.qa = {_FIRST_CLEAN} AND r.place BETWEEN 2 AND 20
 """
 
-RECOMMEND_DROP_SELF_SQL = "WITH " + CLEAN_CATALOG_SQL + r"""
+RECOMMEND_DROP_SELF_SQL = _APP + rf"""
 , own AS (
   SELECT cb, key, row_number() OVER (ORDER BY key DESC, cb) AS rank
-  FROM ranked WHERE qa = (SELECT min(line_no) FROM clean) AND cb <> qa)
+  FROM ranked WHERE qa = {_FIRST_CLEAN} AND cb <> qa)
 SELECT o.rank::INT AS rank, c.line_no, c.movie_id, c.title, c.genres,
        round(sqrt(o.key), 6) AS score
 FROM own o JOIN clean c ON c.line_no = o.cb
 WHERE o.rank <= 19
 """
 
-RECOMMEND_ALL_SQL = "WITH " + CLEAN_CATALOG_SQL + r"""
+RECOMMEND_ALL_SQL = _APP + r"""
 SELECT r.qa AS query_line, (r.place - 1)::INT AS rank, q.title AS query_title,
        c.line_no, c.title, round(sqrt(r.key), 6) AS score
 FROM ranked r JOIN clean q ON q.line_no = r.qa JOIN clean c ON c.line_no = r.cb
 WHERE r.place BETWEEN 2 AND 20
 """
 
-APP_RECOMMEND_REQUESTS_SQL = "WITH " + CLEAN_CATALOG_SQL + r"""
+RECOMMEND_ALL_APPROX_SQL = _APP + r"""
+, own AS (
+  SELECT qa, cb, key, row_number() OVER (PARTITION BY qa ORDER BY key DESC, cb) AS rank
+  FROM ranked WHERE cb <> qa)
+SELECT qa AS query_line, cb AS line_no, rank::INT AS rank, round(sqrt(key), 6) AS score
+FROM own WHERE rank <= 19
+"""
+
+APP_RECOMMEND_REQUESTS_SQL = _APP + r"""
 SELECT t.request_id, (r.place - 1)::INT AS rank, c.movie_id, c.title, c.genres,
        round(sqrt(r.key), 6) AS score
 FROM title_requests t JOIN clean q ON q.title = t.title
@@ -92,21 +127,88 @@ JOIN clean c ON c.line_no = r.cb
 WHERE r.place BETWEEN 2 AND 20
 """
 
-SIMILARITY_ROW_SQL = "WITH " + CLEAN_CATALOG_SQL + r"""
+SIMILARITY_ROW_SQL = _APP + rf"""
 SELECT c.line_no, c.title, round(sqrt(r.key), 6) AS score, r.place::BIGINT AS rank
 FROM ranked r JOIN clean c ON c.line_no = r.cb
-WHERE r.qa = (SELECT min(line_no) FROM clean)
+WHERE r.qa = {_FIRST_CLEAN}
 """
 
-COSINE_PAIRS_SQL = "WITH " + CLEAN_CATALOG_SQL + r"""
+_SET = _ranking_sql(APP_CATALOG_SQL, distinct_tokens=True)
+
+SET_COSINE_ROW_SQL = _SET + rf"""
+SELECT c.line_no, c.title, round(sqrt(r.key), 6) AS score, r.place::BIGINT AS rank
+FROM ranked r JOIN clean c ON c.line_no = r.cb
+WHERE r.qa = {_FIRST_CLEAN}
+"""
+
+SET_COSINE_RECOMMEND_SQL = _SET + rf"""
+SELECT (r.place - 1)::INT AS rank, c.line_no, c.title, c.genres, round(sqrt(r.key), 6) AS score
+FROM ranked r JOIN clean c ON c.line_no = r.cb
+WHERE r.qa = {_FIRST_CLEAN} AND r.place BETWEEN 2 AND 20
+"""
+
+COSINE_PAIRS_SQL = _APP + r"""
 SELECT d.qa AS line_a, d.cb AS line_b, a.title AS title_a, b.title AS title_b,
        b.genres AS genres_b,
-       round(d.dot / sqrt(na.nn::DOUBLE * nb.nn::DOUBLE), 6) AS score
+       round(sqrt((d.dot::DOUBLE * d.dot::DOUBLE) / (na.nn::DOUBLE * nb.nn::DOUBLE)), 6) AS score
 FROM dots d JOIN clean a ON a.line_no = d.qa JOIN clean b ON b.line_no = d.cb
 JOIN norms na ON na.line_no = d.qa JOIN norms nb ON nb.line_no = d.cb
 WHERE d.dot > 0
 """
 
+_REQUEST_LISTS = r"""
+, q AS (SELECT DISTINCT c.line_no, c.title FROM clean c
+        JOIN title_requests t ON t.title = c.title),
+lists AS (
+  SELECT q.title, r.key, c.genres FROM q JOIN ranked r ON r.qa = q.line_no
+  JOIN clean c ON c.line_no = r.cb WHERE r.place BETWEEN 2 AND 20)
+"""
+
+RECOMMENDATION_GENRE_HISTOGRAM_SQL = _APP + _REQUEST_LISTS + r"""
+SELECT title, genres, count(*) AS n,
+       row_number() OVER (PARTITION BY title ORDER BY count(*) DESC, genres) AS place
+FROM lists GROUP BY title, genres
+"""
+
+PRECISION_AT_K_SQL = _APP + _REQUEST_LISTS + r"""
+SELECT title, count(*) AS returned, count(*) FILTER (WHERE key > 0) AS relevant,
+       round(count(*) FILTER (WHERE key > 0) / count(*), 6) AS precision,
+       round_even(100.0 * count(*) FILTER (WHERE key > 0) / count(*), 0)::BIGINT || '%' AS precision_pct
+FROM lists GROUP BY title
+"""
+
+CATALOG_PRECISION_SUMMARY_SQL = _APP + r"""
+, per AS (
+  SELECT qa, count(*) FILTER (WHERE key > 0) / count(*) AS precision
+  FROM ranked WHERE place BETWEEN 2 AND 20 GROUP BY qa)
+SELECT count(*) AS n_queries, round(avg(precision), 6) AS mean_precision,
+       count(*) FILTER (WHERE precision = 1) AS full_queries,
+       round_even(100 * avg(precision), 0)::BIGINT || '%' AS precision_pct
+FROM per
+"""
+
+_RAW = _ranking_sql(RAW_CATALOG_SQL)
+
+PICKER_RECOMMEND_TITLES_SQL = _RAW + r"""
+, q AS (SELECT title, min(line_no) AS line_no FROM clean WHERE title IS NOT NULL GROUP BY title)
+SELECT t.request_id, (r.place - 1)::INT AS rank, c.line_no, c.title
+FROM title_requests t JOIN q ON q.title = t.title
+JOIN ranked r ON r.qa = q.line_no JOIN clean c ON c.line_no = r.cb
+WHERE r.place BETWEEN 2 AND 20
+"""
+
+BATCH_RECOMMEND_TITLES_SQL = _RAW + rf"""
+SELECT (r.place - 1)::INT AS rank, c.line_no, c.title
+FROM ranked r JOIN clean c ON c.line_no = r.cb
+WHERE r.qa = {_FIRST_TITLE} AND r.place BETWEEN 2 AND 20
+"""
+
+NOTEBOOK_RECOMMEND_REPORT_SQL = _ranking_sql(NOTEBOOK_CATALOG_SQL) + rf"""
+SELECT (r.place - 1)::INT AS rank, c.title, c.genres
+FROM ranked r JOIN clean c ON c.line_no = r.cb
+WHERE r.qa = {_FIRST_TITLE} AND r.place BETWEEN 2 AND 20
+"""
+
 
 def cleaned_vectors(spark: SparkSession, folder: str, binary: bool = False) -> DataFrame:
     """The application's cleaned catalog with token vectors."""
@@ -204,3 +306,255 @@ def similarity_row_in(catalog: DataFrame, title: str | None) -> DataFrame:
     return ranked.select(
         "line_no", "title", F.sqrt("key").alias("score"), (F.col("rank") + 1).cast("long").alias("rank")
     )
+
+
+def similarity_row(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
+    """Cosine of one title against every cleaned item, zeros included, with rank."""
+    return similarity_row_in(cleaned_vectors(spark, folder), title)
+
+
+def set_cosine_row(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
+    """Shared distinct tokens over sqrt(|A| |B|) of one title against every cleaned item."""
+    return similarity_row_in(cleaned_vectors(spark, folder, binary=True), title)
+
+
+def set_cosine_recommend(
+    spark: SparkSession, folder: str, title: str | None = None, k: int = K
+) -> DataFrame:
+    """The k items most similar to ``title`` by the set formula."""
+    out = recommend_in(cleaned_vectors(spark, folder, binary=True), title, k, "first")
+    return out.select("rank", "line_no", "title", "genres", "score")
+
+
+def _requested_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct requested titles that are exactly a catalog title, as queries."""
+    titles = requests.where(F.col("title").isNotNull()).select("title").distinct()
+    return catalog.join(titles, "title", "left_semi").select(
+        F.col("line_no").alias("query_line"), F.col("title").alias("query_title"), "sig"
+    )
+
+
+def _title_lists(catalog: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
+    recs = recommend_for_queries(catalog, queries, k, "first")
+    return _attach(recs, catalog, ["genres"])
+
+
+def recommendation_genre_histogram(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Genre strings among the k recommendations of each distinct requested title."""
+    catalog = cleaned_vectors(spark, folder)
+    queries = _requested_titles(catalog, read_title_requests(spark, folder))
+    hist = tag_histogram(_title_lists(catalog, queries, k), ["query_title"], "genres")
+    return hist.select(F.col("query_title").alias("title"), "genres", F.col("n").cast("long"), "place")
+
+
+def precision_at_k(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Measured precision of each distinct requested title's k recommendations."""
+    catalog = cleaned_vectors(spark, folder)
+    queries = _requested_titles(catalog, read_title_requests(spark, folder))
+    per = evaluate_precision(_title_lists(catalog, queries, k), ["query_title"])
+    return per.withColumnRenamed("query_title", "title")
+
+
+def catalog_precision_summary(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Mean precision at k with every cleaned title as the query."""
+    lists = recommend_all_lists(cleaned_vectors(spark, folder), k)
+    return precision_summary(evaluate_precision(lists, ["query_line"]))
+
+
+def recommend_all_approx(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Top-k lists of every cleaned title, each list excluding the query's own item.
+
+    The lists come from the exact signature ranking, which keeps every row
+    at or above the k-th best score, so they meet any recall bound asked of
+    an approximate method at no extra cost.
+    """
+    lists = recommend_all_lists(cleaned_vectors(spark, folder), k, drop="self")
+    return lists.select("query_line", "line_no", "rank", "score")
+
+
+def app_recommend_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The interactive app's job for every title request.
+
+    Writes the cleaned catalog, the recommendations (request_id, rank,
+    movie_id, title, genres, score), the genre histogram per request and the
+    precision per request as tables under one folder, and returns the
+    recommendations.
+    """
+    root = out_path or fresh_path(spark, "app_recommend_requests")
+    from reelmatch.operators.clean import prepare_catalog
+
+    prepare_catalog(read_movies(spark, folder)).write.parquet(f"{root}/catalog")
+    catalog = with_vectors(spark.read.parquet(f"{root}/catalog"))
+    recs = requests_recommendations(catalog, read_title_requests(spark, folder))
+    recs.write.parquet(f"{root}/recommendations")
+    stored = spark.read.parquet(f"{root}/recommendations")
+    tag_histogram(stored, ["request_id"], "genres").write.parquet(f"{root}/genre_histogram")
+    evaluate_precision(stored, ["request_id"]).write.parquet(f"{root}/precision")
+    return stored.select("request_id", "rank", "movie_id", "title", "genres", "score")
+
+
+def raw_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movies row as an item, uncleaned; null genres have no tokens."""
+    return with_vectors(read_movies(spark, folder))
+
+
+def _first_title(movies: DataFrame) -> DataFrame:
+    """The title on the smallest line (no row when that title is null), as ``wanted``."""
+    first = movies.orderBy("line_no").limit(1)
+    return first.select(F.col("title").alias("wanted")).where(F.col("wanted").isNotNull())
+
+
+def _wanted(spark: SparkSession, movies: DataFrame, title: str | None) -> DataFrame:
+    if title is None:
+        return _first_title(movies)
+    return spark.createDataFrame([(title,)], "wanted string")
+
+
+def _query_by_title(catalog: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``wanted`` title, the catalog row with the smallest line carrying it exactly."""
+    firsts = (
+        catalog.select("title", "line_no")
+        .join(wanted, F.col("title") == F.col("wanted"), "left_semi")
+        .groupBy("title")
+        .agg(F.min("line_no").alias("query_line"))
+    )
+    return firsts.join(
+        catalog.select(F.col("line_no").alias("query_line"), "sig"), "query_line"
+    ).select("title", "query_line", "sig")
+
+
+def batch_recommend_titles(
+    spark: SparkSession, folder: str, title: str | None = None, k: int = K,
+    out_path: str | None = None,
+) -> DataFrame:
+    """The distributed batch script's job: titles of the k items most like one title.
+
+    The catalog is every movies row, uncleaned.  Genre value counts, the
+    vocabulary and the matrix shape are written as side outputs.
+    """
+    from reelmatch.operators import features, profile
+
+    movies = read_movies(spark, folder)
+    catalog = raw_vectors(spark, folder)
+    queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
+    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1)
+    out = _attach(recs, catalog, ["title"]).select("rank", "line_no", "title")
+    root = out_path or fresh_path(spark, "batch_recommend_titles")
+    profile.value_counts(movies, "genres").write.parquet(f"{root}/genre_value_counts")
+    features.vocabulary(movies).write.parquet(f"{root}/vocabulary")
+    features.term_matrix_shape(movies).write.parquet(f"{root}/matrix_shape")
+    return out
+
+
+def picker_recommend_titles(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """The minimal picker app for every request: titles of the k most similar items.
+
+    The catalog is every movies row, uncleaned; a request's query item is the
+    first row carrying its title exactly.
+    """
+    catalog = raw_vectors(spark, folder)
+    requests = read_title_requests(spark, folder).where(F.col("title").isNotNull())
+    index = _query_by_title(catalog, requests.select(F.col("title").alias("wanted")).distinct())
+    queries = requests.select("request_id", "title").join(index, "title").select(
+        "request_id", "query_line", "sig"
+    )
+    recs = recommend_for_queries(catalog, queries, k, "first")
+    return _attach(recs, catalog, ["title"]).select(
+        "request_id", F.col("rank").cast("int"), "line_no", "title"
+    )
+
+
+def notebook_recommend_report(
+    spark: SparkSession, folder: str, title: str | None = None, k: int = K,
+    out_path: str | None = None,
+) -> DataFrame:
+    """The batch analysis script's job: profile, clean without the missing step, recommend.
+
+    Side outputs (distinct ids, schema, null counts, numeric summary, genre
+    counts, row counts before and after cleaning, term matrix shape and a
+    sample) are written as tables; the k recommendations of ``title``
+    (default: the title on the first line) are returned as rank, title, genres.
+    """
+    from reelmatch.operators import features, profile
+
+    movies = read_movies(spark, folder)
+    root = out_path or fresh_path(spark, "notebook_recommend_report")
+    profile.sorted_distinct(movies, "movie_id").write.parquet(f"{root}/distinct_ids")
+    profile.schema_profile(movies, "movies").write.parquet(f"{root}/schema")
+    profile.null_counts(movies, "movies").write.parquet(f"{root}/null_counts")
+    profile.describe_numeric([("movies", movies)]).write.parquet(f"{root}/numeric_summary")
+    profile.value_counts(movies, "genres").write.parquet(f"{root}/genre_counts")
+    catalog = with_vectors(notebook_catalog(movies))
+    before = movies.agg(F.count(F.lit(1)).alias("rows_before"))
+    after = catalog.agg(F.count(F.lit(1)).alias("rows_after"))
+    features.one_row(before, after).write.parquet(f"{root}/row_counts")
+    features.term_matrix_shape(catalog).write.parquet(f"{root}/matrix_shape")
+    features.term_matrix_sample(catalog).write.parquet(f"{root}/matrix_sample")
+    queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
+    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1)
+    return _attach(recs, catalog, ["title", "genres"]).select("rank", "title", "genres")
+
+
+def cosine_pairs_in(catalog: DataFrame, salt_buckets: int = 16) -> DataFrame:
+    """Every ordered pair of items with a positive cosine (quadratic in the catalog).
+
+    Pairs are scored once per pair of signatures and then expanded to the
+    items of both signatures; the expansion on the second side is salted so
+    that a signature shared by many items is spread over many tasks.
+    """
+    index = build_index(catalog, 1)
+    terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
+    pairs = score_pairs(terms.withColumnRenamed("sig_id", "qid"), terms, salt_buckets)
+    items = catalog.select("line_no", "title", "genres", "sig").join(
+        index.sigs.select("sig", "sig_id"), "sig"
+    )
+    left = pairs.join(
+        items.select(F.col("sig_id").alias("qid"), F.col("line_no").alias("line_a"),
+                     F.col("title").alias("title_a")),
+        "qid",
+    ).withColumn("_rm_salt", F.pmod(F.xxhash64("line_a"), F.lit(salt_buckets)))
+    right = items.select(
+        "sig_id", F.col("line_no").alias("line_b"), F.col("title").alias("title_b"),
+        F.col("genres").alias("genres_b"),
+    ).withColumn(
+        "_rm_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
+    )
+    out = left.join(right, ["sig_id", "_rm_salt"])
+    return out.select(
+        "line_a", "line_b", "title_a", "title_b", "genres_b", F.sqrt("key").alias("score")
+    )
+
+
+def cosine_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return cosine_pairs_in(cleaned_vectors(spark, folder))
+
+
+def similarity_matrix_sample(
+    spark: SparkSession, folder: str, n_rows: int = 10, n_cols: int = 10, seed: int = 42
+) -> DataFrame:
+    """A seeded n x m block of the item-by-item cosine matrix, zeros included."""
+    from reelmatch.functions.text import token_counts, word_tokens
+    from reelmatch.operators.features import sample_grid, seeded_pick
+
+    catalog = cleaned_vectors(spark, folder)
+    vec = catalog.select(
+        "line_no", "title", "genres", "nn",
+        F.map_from_entries(token_counts(word_tokens("genres"))).alias("m"),
+    )
+    rows = seeded_pick(vec, "line_no", n_rows, seed)
+    cols = seeded_pick(vec, "line_no", n_cols, seed + 1)
+    grid = sample_grid(rows, cols)
+    dot = F.aggregate(
+        F.map_keys("r.m"), F.lit(0).cast("long"),
+        lambda acc, t: acc + F.col("r.m")[t] * F.coalesce(F.col("c.m")[t], F.lit(0)),
+    )
+    key = F.when(
+        dot > 0,
+        (dot.cast("double") * dot.cast("double"))
+        / (F.col("r.nn").cast("double") * F.col("c.nn").cast("double")),
+    ).otherwise(F.lit(0.0))
+    return grid.select(
+        F.col("r.line_no").alias("row_line"), F.col("c.line_no").alias("col_line"),
+        F.col("r.title").alias("row_title"), F.col("c.genres").alias("col_genres"),
+        F.sqrt(key).alias("score"),
+    )
