@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmatch.session import ensure_checkpoint_dir
+
 _PID = "_rm_pid"
 _MID = "_rm_mid"
 _CNT = "_rm_cnt"
@@ -49,6 +51,7 @@ def with_row_index(
     unique key as the last sort column.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_by)
     keys = [*_as_cols(groups), *_as_cols(order_by)]

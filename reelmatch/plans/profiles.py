@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.operators import profile
-from reelmatch.sources.tables import read_table
+from reelmatch.sources.tables import SCHEMAS, read_table
 
 SCHEMA_TABLES = ("movies", "ratings", "title_requests", "movie_csv_lines", "shoppers")
 NULL_COUNT_TABLES = ("movies", "ratings", "title_requests", "shoppers")
@@ -87,3 +87,26 @@ SHOPPER_CATEGORY_COUNTS_SQL = "\nUNION ALL ".join(
 FROM shoppers WHERE {c} IS NOT NULL GROUP BY {c}"""
     for c in ("education_level", "marital_status", "purchased")
 )
+
+
+def _schema_fields(name: str) -> list[tuple[str, str]]:
+    fields = []
+    for part in SCHEMAS[name].split(","):
+        col, dtype = part.split()
+        fields.append((col, dtype.lower()))
+    return fields
+
+
+SCHEMA_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+    f"'{d}' AS data_type, count({c}) AS non_null, count(*) AS total FROM {t}"
+    for t in SCHEMA_TABLES for i, (c, d) in enumerate(_schema_fields(t))
+)
+
+NULL_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    + (f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if d == "double"
+       else f"count(*) FILTER (WHERE {c} IS NULL)")
+    + f" AS nulls FROM {t}"
+    for t in NULL_COUNT_TABLES for c, d in _schema_fields(t)
+)

@@ -8,6 +8,7 @@ the cluster decides where shared state lives.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,18 +31,31 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for tables, checkpoints and models written by jobs."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for tables, checkpoints and models written by jobs.
+
+    It is ``spark.checkpoint.dir`` or the SparkContext's checkpoint folder.
+    Only a local-mode session with neither set gets a fresh folder of its
+    own (and uses it for checkpoints too); a cluster session must name one.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder all executors can reach"
+            )
+        root = tempfile.mkdtemp(prefix="reelmatch-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`shared_root`)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/reelmatch/{name}/{uuid.uuid4().hex}"
