@@ -32,6 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmatch.operators.ordering import with_row_index
+
 DEFAULT_SALT_BUCKETS = 16
 
 
@@ -206,3 +208,96 @@ def recommend_for_queries(
             .where(F.col("rank") <= k)
         )
     return out.drop("place", "key", "sig")
+
+
+def recommend_for_profiles(
+    vectors: DataFrame,
+    profiles: DataFrame,
+    rated: DataFrame,
+    k: int = 19,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Top k unrated catalog items per user by cosine with the user's profile.
+
+    ``vectors``: the catalog (line_no, counts, nn, sig).
+    ``profiles``: user_id, term, n (the summed token counts of the user's items).
+    ``rated``: user_id, line_no of the items each user has rated (excluded).
+    Returns user_id, rank (1..k), line_no, key, score.
+
+    Signatures are kept per user while fewer than k unrated items lie at
+    strictly better score levels; each kept signature contributes its first
+    ``k + r`` items (r = the user's rated items in it), so at least k unrated
+    ones.  Users with fewer than k positive unrated items are filled with the
+    first unrated items of the catalog at score 0: the first ``2k + 2R``
+    lines (R = the user's rated items) always hold k of them.
+    """
+    index = build_index(vectors, 1)
+    items = vectors.select("line_no", "sig").join(index.sigs.select("sig", "sig_id", "n_items"), "sig")
+    in_sig = with_row_index(items, ["line_no"], "_rm_r", group_by=["sig_id"]).select(
+        "sig_id", (F.col("_rm_r") + 1).alias("rank_in_sig"), "line_no"
+    )
+    order = with_row_index(vectors.select("line_no"), ["line_no"], "_rm_g").select(
+        (F.col("_rm_g") + 1).alias("grank"), "line_no"
+    )
+    users = rated.select("user_id").distinct()
+    rated_sig = rated.join(items.select("line_no", "sig_id"), "line_no")
+    r_sig = rated_sig.groupBy("user_id", "sig_id").agg(F.count(F.lit(1)).alias("r"))
+    r_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r_all"))
+
+    norms = profiles.groupBy("user_id").agg(F.sum(F.col("n") * F.col("n")).alias("nn"))
+    q_terms = profiles.join(norms, "user_id").select(
+        F.col("user_id").alias("qid"), "term", "n", "nn"
+    )
+    c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
+    pairs = (
+        score_pairs(q_terms, c_terms, salt_buckets)
+        .withColumnRenamed("qid", "user_id")
+        .join(index.sigs.select("sig_id", "n_items"), "sig_id")
+        .join(r_sig, ["user_id", "sig_id"], "left")
+        .withColumn("r", F.coalesce("r", F.lit(0)))
+        .withColumn("avail", F.col("n_items") - F.col("r"))
+    )
+    levels = pairs.groupBy("user_id", "key").agg(F.sum("avail").alias("lvl"))
+    better = Window.partitionBy("user_id").orderBy(F.col("key").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    kept_levels = levels.withColumn("above", F.coalesce(F.sum("lvl").over(better), F.lit(0))).where(
+        F.col("above") < k
+    )
+    kept = pairs.join(kept_levels.select("user_id", "key"), ["user_id", "key"], "left_semi").where(
+        F.col("avail") > 0
+    )
+    positive = (
+        kept.withColumn(
+            "rank_in_sig",
+            F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("n_items"), F.col("r") + k))),
+        )
+        .join(in_sig, ["sig_id", "rank_in_sig"])
+        .select("user_id", "line_no", "key")
+    )
+    unrated_pos = pairs.groupBy("user_id").agg(F.sum("avail").alias("p_unrated"))
+    needs_fill = (
+        users.join(unrated_pos, "user_id", "left")
+        .where(F.coalesce(F.col("p_unrated"), F.lit(0)) < k)
+        .join(r_user, "user_id")
+    )
+    zero = (
+        needs_fill.withColumn(
+            "grank", F.explode(F.sequence(F.lit(1).cast("long"), 2 * F.col("r_all") + 2 * k))
+        )
+        .join(order, "grank")
+        .select("user_id", "line_no", F.lit(0.0).alias("key"))
+    )
+    cands = (
+        positive.unionByName(zero)
+        .join(rated.select("user_id", "line_no"), ["user_id", "line_no"], "left_anti")
+        .repartition("user_id")
+        .groupBy("user_id", "line_no")
+        .agg(F.max("key").alias("key"))
+    )
+    best = Window.partitionBy("user_id").orderBy(F.col("key").desc(), F.col("line_no"))
+    return (
+        cands.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("user_id", "rank", "line_no", "key", F.sqrt("key").alias("score"))
+    )

@@ -11,18 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmatch.operators.clean import clean_catalog, notebook_catalog
+from reelmatch.functions.text import token_counts, word_tokens
+from reelmatch.operators import features, profile
+from reelmatch.operators.clean import clean_catalog, notebook_catalog, prepare_catalog
 from reelmatch.operators.evaluate import precision_at_k as evaluate_precision
 from reelmatch.operators.evaluate import precision_summary, tag_histogram
-from reelmatch.operators.features import with_vectors
+from reelmatch.operators.features import sample_grid, seeded_pick, with_vectors
 from reelmatch.operators.ordering import with_row_index
+from reelmatch.operators.ratings import valid_rating
 from reelmatch.operators.topk import (
     build_index,
+    recommend_for_profiles,
     recommend_for_queries,
     score_pairs,
 )
 from reelmatch.session import fresh_path
-from reelmatch.sources.tables import read_movies, read_title_requests
+from reelmatch.sources.tables import read_movies, read_ratings, read_title_requests
 
 K = 19
 
@@ -381,8 +385,6 @@ def app_recommend_requests(spark: SparkSession, folder: str, out_path: str | Non
     recommendations.
     """
     root = out_path or fresh_path(spark, "app_recommend_requests")
-    from reelmatch.operators.clean import prepare_catalog
-
     prepare_catalog(read_movies(spark, folder)).write.parquet(f"{root}/catalog")
     catalog = with_vectors(spark.read.parquet(f"{root}/catalog"))
     recs = requests_recommendations(catalog, read_title_requests(spark, folder))
@@ -432,8 +434,6 @@ def batch_recommend_titles(
     The catalog is every movies row, uncleaned.  Genre value counts, the
     vocabulary and the matrix shape are written as side outputs.
     """
-    from reelmatch.operators import features, profile
-
     movies = read_movies(spark, folder)
     catalog = raw_vectors(spark, folder)
     queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
@@ -475,8 +475,6 @@ def notebook_recommend_report(
     sample) are written as tables; the k recommendations of ``title``
     (default: the title on the first line) are returned as rank, title, genres.
     """
-    from reelmatch.operators import features, profile
-
     movies = read_movies(spark, folder)
     root = out_path or fresh_path(spark, "notebook_recommend_report")
     profile.sorted_distinct(movies, "movie_id").write.parquet(f"{root}/distinct_ids")
@@ -533,9 +531,6 @@ def similarity_matrix_sample(
     spark: SparkSession, folder: str, n_rows: int = 10, n_cols: int = 10, seed: int = 42
 ) -> DataFrame:
     """A seeded n x m block of the item-by-item cosine matrix, zeros included."""
-    from reelmatch.functions.text import token_counts, word_tokens
-    from reelmatch.operators.features import sample_grid, seeded_pick
-
     catalog = cleaned_vectors(spark, folder)
     vec = catalog.select(
         "line_no", "title", "genres", "nn",
@@ -558,3 +553,54 @@ def similarity_matrix_sample(
         F.col("r.title").alias("row_title"), F.col("c.genres").alias("col_genres"),
         F.sqrt(key).alias("score"),
     )
+
+
+_VALID_RATINGS_SQL = "0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0"
+
+USER_PROFILE_RECOMMEND_SQL = _APP + rf"""
+, rated AS (
+  SELECT DISTINCT r.user_id, c.line_no FROM ratings r JOIN clean c ON c.movie_id = r.movie_id
+  WHERE r.rating IN ({_VALID_RATINGS_SQL}) AND r.rated_epoch IS NOT NULL),
+prof AS (
+  SELECT r.user_id, x.term, sum(x.n) AS p FROM rated r JOIN cells x USING (line_no)
+  GROUP BY r.user_id, x.term),
+pnorm AS (
+  SELECT u.user_id, coalesce(sum(p.p * p.p), 0) AS nn
+  FROM (SELECT DISTINCT user_id FROM rated) u LEFT JOIN prof p USING (user_id) GROUP BY u.user_id),
+udots AS (
+  SELECT p.user_id, x.line_no, sum(p.p * x.n) AS dot FROM prof p JOIN cells x USING (term)
+  GROUP BY p.user_id, x.line_no),
+cand AS (
+  SELECT u.user_id, c.line_no, c.movie_id,
+         CASE WHEN coalesce(d.dot, 0) > 0
+              THEN (d.dot::DOUBLE * d.dot::DOUBLE) / (u.nn::DOUBLE * n.nn::DOUBLE) ELSE 0.0 END AS key
+  FROM pnorm u CROSS JOIN clean c JOIN norms n ON n.line_no = c.line_no
+  LEFT JOIN udots d ON d.user_id = u.user_id AND d.line_no = c.line_no
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.line_no = c.line_no)),
+ur AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY key DESC, line_no) AS rank FROM cand)
+SELECT user_id, rank::INT AS rank, line_no, movie_id, round(sqrt(key), 6) AS score FROM ur WHERE rank <= 19
+"""
+
+
+def user_profile_recommend(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """Content-based recommendations per user from the genres of the movies they rated.
+
+    A user's profile is the sum of the token-count vectors of the distinct
+    cleaned-catalog movies they rated validly; candidates are the cleaned
+    movies they have not rated, ranked by cosine with the profile.
+    """
+    catalog = cleaned_vectors(spark, folder)
+    ratings = read_ratings(spark, folder).where(valid_rating() & F.col("rated_epoch").isNotNull())
+    rated = (
+        ratings.select("user_id", "movie_id").distinct()
+        .join(catalog.select("movie_id", "line_no"), "movie_id")
+        .select("user_id", "line_no")
+    )
+    cells = catalog.select("line_no", F.explode("counts").alias("c"))
+    profiles = rated.join(cells, "line_no").groupBy("user_id", F.col("c.term").alias("term")).agg(
+        F.sum("c.n").alias("n")
+    )
+    recs = recommend_for_profiles(catalog, profiles, rated, k)
+    return recs.join(catalog.select("line_no", "movie_id"), "line_no").select(
+        "user_id", F.col("rank").cast("int"), "line_no", "movie_id", "score"
+    )
