@@ -210,12 +210,171 @@ def recommend_for_queries(
     return out.drop("place", "key", "sig")
 
 
+# Largest signature-by-term matrix (cells) that is shipped to every task for
+# dense scoring of user profiles: 20 million float64 cells, 160 MB.
+MAX_DENSE_CELLS = 20_000_000
+
+
+def _joined_profile_candidates(index, profiles, r_sig, users, k, salt_buckets):
+    """Candidate signatures per user through the salted term join (any vocabulary size)."""
+    norms = profiles.groupBy("user_id").agg(F.sum(F.col("n") * F.col("n")).alias("nn"))
+    q_terms = profiles.join(norms, "user_id").select(
+        F.col("user_id").alias("qid"), "term", "n", "nn"
+    )
+    c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
+    pairs = (
+        score_pairs(q_terms, c_terms, salt_buckets)
+        .withColumnRenamed("qid", "user_id")
+        .join(index.sigs.select("sig_id", "n_items"), "sig_id")
+        .join(r_sig, ["user_id", "sig_id"], "left")
+        .withColumn("r", F.coalesce("r", F.lit(0)))
+        .withColumn("avail", F.col("n_items") - F.col("r"))
+    )
+    levels = pairs.groupBy("user_id", "key").agg(F.sum("avail").alias("lvl"))
+    better = Window.partitionBy("user_id").orderBy(F.col("key").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    kept_levels = levels.withColumn("above", F.coalesce(F.sum("lvl").over(better), F.lit(0))).where(
+        F.col("above") < k
+    )
+    kept = pairs.join(kept_levels.select("user_id", "key"), ["user_id", "key"], "left_semi").where(
+        F.col("avail") > 0
+    ).select("user_id", "sig_id", "key", "r", "n_items")
+    unrated_pos = pairs.groupBy("user_id").agg(F.sum("avail").alias("p_unrated"))
+    fill = users.join(unrated_pos, "user_id", "left").where(
+        F.coalesce(F.col("p_unrated"), F.lit(0)) < k
+    ).select("user_id")
+    return kept, fill
+
+
+def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
+    """Candidate signatures per user by dense scoring in numpy, or None when too large.
+
+    The signature-by-term count matrix is gathered once (its size is checked
+    against ``max_cells``) and broadcast; users stream through
+    ``mapInPandas`` in Arrow batches and are scored with one matrix product
+    per chunk.  Keys use the same double operations as the SQL path, so
+    exact ties are the same.
+    """
+    import numpy as np
+
+    spark = profiles.sparkSession
+    vocab = index.terms.select("term").distinct()
+    n_terms = vocab.count()
+    n_sigs = index.sigs.count()
+    if n_terms * n_sigs > max_cells or n_sigs == 0:
+        return None
+    terms = sorted(r["term"] for r in vocab.collect())
+    term_pos = {t: i for i, t in enumerate(terms)}
+    sig_rows = (
+        index.sigs.join(
+            index.terms.groupBy("sig_id").agg(F.collect_list(F.struct("term", "n")).alias("cells")),
+            "sig_id", "left",
+        )
+        .select("sig_id", "n_items", "nn", "cells")
+        .orderBy("sig_id")
+        .collect()
+    )
+    sig_ids = np.array([r["sig_id"] for r in sig_rows], dtype=np.int64)
+    n_items = np.array([r["n_items"] for r in sig_rows], dtype=np.float64)
+    nn_c = np.array([r["nn"] for r in sig_rows], dtype=np.float64)
+    matrix = np.zeros((len(sig_rows), len(terms)), dtype=np.float64)
+    for i, r in enumerate(sig_rows):
+        for cell in r["cells"] or []:
+            matrix[i, term_pos[cell["term"]]] = cell["n"]
+    shared = spark.sparkContext.broadcast((matrix, sig_ids, n_items, nn_c))
+
+    term_ids = spark.createDataFrame(list(term_pos.items()), "term string, term_pos int")
+    prof = (
+        profiles.join(F.broadcast(term_ids), "term")
+        .groupBy("user_id")
+        .agg(F.collect_list("term_pos").alias("t_pos"), F.collect_list("n").alias("t_n"))
+    )
+    rated = r_sig.groupBy("user_id").agg(
+        F.collect_list("sig_id").alias("r_sig"), F.collect_list("r").alias("r_n")
+    )
+    # Scoring is CPU-bound while its input is small in bytes, so it is spread
+    # over a fixed number of partitions rather than left to coalescing.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inputs = (
+        users.join(prof, "user_id", "left").join(rated, "user_id", "left").repartition(spread)
+    )
+
+    def score(batches):
+        import pandas as pd
+
+        c, ids, items, norms = shared.value
+        n_s = len(ids)
+        chunk = max(1, 4_000_000 // n_s)
+        cols = ["user_id", "sig_id", "key", "r", "n_items"]
+        for pdf in batches:
+            for lo in range(0, len(pdf), chunk):
+                part = pdf.iloc[lo:lo + chunk]
+                b = len(part)
+                prof_m = np.zeros((b, c.shape[1]), dtype=np.float64)
+                rated_m = np.zeros((b, n_s), dtype=np.float64)
+                for row, (tp, tn, rs, rn) in enumerate(
+                    zip(part["t_pos"], part["t_n"], part["r_sig"], part["r_n"])
+                ):
+                    if tp is not None and len(tp):
+                        prof_m[row, np.asarray(tp, dtype=np.int64)] = np.asarray(tn, dtype=np.float64)
+                    if rs is not None and len(rs):
+                        at = np.searchsorted(ids, np.asarray(rs, dtype=np.int64))
+                        rated_m[row, at] = np.asarray(rn, dtype=np.float64)
+                dot = prof_m @ c.T
+                nn_u = (prof_m * prof_m).sum(axis=1)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    key = np.where(dot > 0, (dot * dot) / (nn_u[:, None] * norms[None, :]), 0.0)
+                avail = np.where(key > 0, items[None, :] - rated_m, 0.0)
+                order = np.argsort(-key, axis=1, kind="stable")
+                ks = np.take_along_axis(key, order, axis=1)
+                av = np.take_along_axis(avail, order, axis=1)
+                before = np.cumsum(av, axis=1) - av
+                new_level = np.ones_like(ks, dtype=bool)
+                new_level[:, 1:] = ks[:, 1:] != ks[:, :-1]
+                start = np.maximum.accumulate(
+                    np.where(new_level, np.arange(n_s)[None, :], 0), axis=1
+                )
+                above = np.take_along_axis(before, start, axis=1)
+                keep = (above < k) & (ks > 0) & (av > 0)
+                rows, cols_at = np.nonzero(keep)
+                sig_at = order[rows, cols_at]
+                users_b = part["user_id"].to_numpy()
+                out = pd.DataFrame({
+                    "user_id": users_b[rows],
+                    "sig_id": ids[sig_at],
+                    "key": ks[rows, cols_at],
+                    "r": rated_m[rows, sig_at].astype(np.int64),
+                    "n_items": items[sig_at].astype(np.int64),
+                })
+                yield out[cols]
+                short = avail.sum(axis=1) < k
+                if short.any():
+                    m = int(short.sum())
+                    yield pd.DataFrame({
+                        "user_id": users_b[short],
+                        "sig_id": pd.array([None] * m, dtype="Int64"),
+                        "key": pd.array([None] * m, dtype="Float64"),
+                        "r": pd.array([None] * m, dtype="Int64"),
+                        "n_items": pd.array([None] * m, dtype="Int64"),
+                    })[cols]
+
+    # Materialised once: both the candidates and the users to fill read it.
+    scored = inputs.mapInPandas(
+        score, "user_id long, sig_id long, key double, r long, n_items long"
+    ).checkpoint()
+    kept = scored.where(F.col("sig_id").isNotNull())
+    fill = scored.where(F.col("sig_id").isNull()).select("user_id")
+    return kept, fill
+
+
 def recommend_for_profiles(
     vectors: DataFrame,
     profiles: DataFrame,
     rated: DataFrame,
     k: int = 19,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    max_dense_cells: int = MAX_DENSE_CELLS,
 ) -> DataFrame:
     """Top k unrated catalog items per user by cosine with the user's profile.
 
@@ -224,12 +383,15 @@ def recommend_for_profiles(
     ``rated``: user_id, line_no of the items each user has rated (excluded).
     Returns user_id, rank (1..k), line_no, key, score.
 
-    Signatures are kept per user while fewer than k unrated items lie at
-    strictly better score levels; each kept signature contributes its first
-    ``k + r`` items (r = the user's rated items in it), so at least k unrated
-    ones.  Users with fewer than k positive unrated items are filled with the
-    first unrated items of the catalog at score 0: the first ``2k + 2R``
-    lines (R = the user's rated items) always hold k of them.
+    Every user is scored against every signature: densely in numpy when the
+    signature-by-term matrix fits ``max_dense_cells``, else through the
+    salted term join.  Signatures are kept per user while fewer than k
+    unrated items lie at strictly better score levels; each kept signature
+    contributes its first ``k + r`` items (r = the user's rated items in it),
+    so at least k unrated ones.  Users with fewer than k positive unrated
+    items are filled with the first unrated items of the catalog at score 0:
+    the first ``2k + 2R`` lines (R = the user's rated items) always hold k
+    of them.
     """
     index = build_index(vectors, 1)
     items = vectors.select("line_no", "sig").join(index.sigs.select("sig", "sig_id", "n_items"), "sig")
@@ -244,29 +406,10 @@ def recommend_for_profiles(
     r_sig = rated_sig.groupBy("user_id", "sig_id").agg(F.count(F.lit(1)).alias("r"))
     r_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r_all"))
 
-    norms = profiles.groupBy("user_id").agg(F.sum(F.col("n") * F.col("n")).alias("nn"))
-    q_terms = profiles.join(norms, "user_id").select(
-        F.col("user_id").alias("qid"), "term", "n", "nn"
-    )
-    c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
-    pairs = (
-        score_pairs(q_terms, c_terms, salt_buckets)
-        .withColumnRenamed("qid", "user_id")
-        .join(index.sigs.select("sig_id", "n_items"), "sig_id")
-        .join(r_sig, ["user_id", "sig_id"], "left")
-        .withColumn("r", F.coalesce("r", F.lit(0)))
-        .withColumn("avail", F.col("n_items") - F.col("r"))
-    )
-    levels = pairs.groupBy("user_id", "key").agg(F.sum("avail").alias("lvl"))
-    better = Window.partitionBy("user_id").orderBy(F.col("key").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    kept_levels = levels.withColumn("above", F.coalesce(F.sum("lvl").over(better), F.lit(0))).where(
-        F.col("above") < k
-    )
-    kept = pairs.join(kept_levels.select("user_id", "key"), ["user_id", "key"], "left_semi").where(
-        F.col("avail") > 0
-    )
+    found = _dense_profile_candidates(index, profiles, r_sig, users, k, max_dense_cells)
+    if found is None:
+        found = _joined_profile_candidates(index, profiles, r_sig, users, k, salt_buckets)
+    kept, fill = found
     positive = (
         kept.withColumn(
             "rank_in_sig",
@@ -275,16 +418,9 @@ def recommend_for_profiles(
         .join(in_sig, ["sig_id", "rank_in_sig"])
         .select("user_id", "line_no", "key")
     )
-    unrated_pos = pairs.groupBy("user_id").agg(F.sum("avail").alias("p_unrated"))
-    needs_fill = (
-        users.join(unrated_pos, "user_id", "left")
-        .where(F.coalesce(F.col("p_unrated"), F.lit(0)) < k)
-        .join(r_user, "user_id")
-    )
     zero = (
-        needs_fill.withColumn(
-            "grank", F.explode(F.sequence(F.lit(1).cast("long"), 2 * F.col("r_all") + 2 * k))
-        )
+        fill.join(r_user, "user_id")
+        .withColumn("grank", F.explode(F.sequence(F.lit(1).cast("long"), 2 * F.col("r_all") + 2 * k)))
         .join(order, "grank")
         .select("user_id", "line_no", F.lit(0.0).alias("key"))
     )

@@ -267,3 +267,6 @@ def range_partition(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     return range_chunks(read_movies(spark, folder).select("line_no"), n).select(
         "line_no", "chunk", "first_line"
     )
+
+# The streamed catalog ends as the cleaned catalog without positions.
+CATALOG_STREAM_PREPARE_SQL = f"SELECT line_no, movie_id, title, genres FROM ({CLEAN_SQL})"

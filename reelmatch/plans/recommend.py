@@ -25,7 +25,7 @@ from reelmatch.operators.topk import (
     recommend_for_queries,
     score_pairs,
 )
-from reelmatch.session import fresh_path
+from reelmatch.session import ensure_checkpoint_dir, fresh_path
 from reelmatch.sources.tables import read_movies, read_ratings, read_title_requests
 
 K = 19
@@ -215,8 +215,14 @@ WHERE r.qa = {_FIRST_TITLE} AND r.place BETWEEN 2 AND 20
 
 
 def cleaned_vectors(spark: SparkSession, folder: str, binary: bool = False) -> DataFrame:
-    """The application's cleaned catalog with token vectors."""
-    return with_vectors(clean_catalog(read_movies(spark, folder)), binary=binary)
+    """The application's cleaned catalog with token vectors.
+
+    It feeds several branches of every ranking plan (signatures, heads,
+    numbering, attributes), so it is checkpointed once instead of being
+    cleaned again for each of them.
+    """
+    ensure_checkpoint_dir(spark)
+    return with_vectors(clean_catalog(read_movies(spark, folder)), binary=binary).checkpoint()
 
 
 def query_item(catalog: DataFrame, title: str | None) -> DataFrame:
@@ -397,7 +403,8 @@ def app_recommend_requests(spark: SparkSession, folder: str, out_path: str | Non
 
 def raw_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every movies row as an item, uncleaned; null genres have no tokens."""
-    return with_vectors(read_movies(spark, folder))
+    ensure_checkpoint_dir(spark)
+    return with_vectors(read_movies(spark, folder)).checkpoint()
 
 
 def _first_title(movies: DataFrame) -> DataFrame:
@@ -482,7 +489,7 @@ def notebook_recommend_report(
     profile.null_counts(movies, "movies").write.parquet(f"{root}/null_counts")
     profile.describe_numeric([("movies", movies)]).write.parquet(f"{root}/numeric_summary")
     profile.value_counts(movies, "genres").write.parquet(f"{root}/genre_counts")
-    catalog = with_vectors(notebook_catalog(movies))
+    catalog = with_vectors(notebook_catalog(movies)).checkpoint()
     before = movies.agg(F.count(F.lit(1)).alias("rows_before"))
     after = catalog.agg(F.count(F.lit(1)).alias("rows_after"))
     features.one_row(before, after).write.parquet(f"{root}/row_counts")
@@ -595,6 +602,7 @@ def user_profile_recommend(spark: SparkSession, folder: str, k: int = K) -> Data
         ratings.select("user_id", "movie_id").distinct()
         .join(catalog.select("movie_id", "line_no"), "movie_id")
         .select("user_id", "line_no")
+        .checkpoint()
     )
     cells = catalog.select("line_no", F.explode("counts").alias("c"))
     profiles = rated.join(cells, "line_no").groupBy("user_id", F.col("c.term").alias("term")).agg(
