@@ -42,6 +42,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return data_dir()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_dir(), "sf0.001")
