@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,9 +155,13 @@ def signature_lists(
     index: SignatureIndex,
     query_sigs: DataFrame,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    dense: bool = True,
 ) -> DataFrame:
     """Top ``k_plus`` items for every signature in ``query_sigs`` (column ``sig``).
 
+    With ``dense`` the query signatures are scored against a broadcast
+    signature matrix when its size allows (see :func:`dense_top_signatures`);
+    otherwise, and for a handful of queries, through the salted term join.
     Returns sig, place, line_no, key, score.
     """
     q = query_sigs.select("sig").distinct().join(index.sigs, "sig")
@@ -165,8 +170,10 @@ def signature_lists(
         .join(index.terms.withColumnRenamed("sig_id", "qid"), "qid")
         .select("qid", "term", "n", "nn")
     )
-    c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
-    pairs = score_pairs(q_terms, c_terms, salt_buckets)
+    pairs = dense_top_signatures(index, q_terms, index.k_plus) if dense else None
+    if pairs is None:
+        c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
+        pairs = score_pairs(q_terms, c_terms, salt_buckets)
     ranked = rank_candidates(index, pairs, q.select(F.col("sig_id").alias("qid")))
     return ranked.join(
         q.select(F.col("sig_id").alias("qid"), "sig"), "qid"
@@ -179,6 +186,7 @@ def recommend_for_queries(
     k: int = 19,
     drop: str = "first",
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    dense: bool = True,
 ) -> DataFrame:
     """The k recommendations of every query row.
 
@@ -195,7 +203,7 @@ def recommend_for_queries(
     if drop not in ("first", "self"):
         raise ValueError("drop must be 'first' or 'self'")
     index = build_index(vectors, k + 1)
-    lists = signature_lists(index, queries, salt_buckets)
+    lists = signature_lists(index, queries, salt_buckets, dense)
     joined = queries.join(lists, "sig")
     if drop == "first":
         out = joined.where(F.col("place") > 1).withColumn("rank", (F.col("place") - 1).cast("int"))
@@ -211,10 +219,109 @@ def recommend_for_queries(
 
 
 # Largest signature-by-term matrix (cells) that is shipped to every task for
-# dense scoring of user profiles: 20 million float64 cells, 160 MB.
+# dense scoring: 20 million float64 cells, 160 MB.
 MAX_DENSE_CELLS = 20_000_000
 
 
+def dense_catalog(index: SignatureIndex, max_cells: int = MAX_DENSE_CELLS):
+    """Broadcast the signature-by-term count matrix, or None when it exceeds ``max_cells``.
+
+    Returns (broadcast of (matrix, sig_ids, n_items, norms), term_ids) where
+    signatures are sorted by sig_id and ``term_ids`` maps term -> column.
+    """
+    spark = index.sigs.sparkSession
+    vocab = index.terms.select("term").distinct()
+    n_terms = vocab.count()
+    n_sigs = index.sigs.count()
+    if n_sigs == 0 or n_terms * n_sigs > max_cells:
+        return None
+    terms = sorted(r["term"] for r in vocab.collect())
+    term_pos = {t: i for i, t in enumerate(terms)}
+    sig_rows = (
+        index.sigs.join(
+            index.terms.groupBy("sig_id").agg(F.collect_list(F.struct("term", "n")).alias("cells")),
+            "sig_id", "left",
+        )
+        .select("sig_id", "n_items", "nn", "cells")
+        .orderBy("sig_id")
+        .collect()
+    )
+    sig_ids = np.array([r["sig_id"] for r in sig_rows], dtype=np.int64)
+    n_items = np.array([r["n_items"] for r in sig_rows], dtype=np.float64)
+    norms = np.array([r["nn"] for r in sig_rows], dtype=np.float64)
+    matrix = np.zeros((len(sig_rows), len(terms)), dtype=np.float64)
+    for i, r in enumerate(sig_rows):
+        for cell in r["cells"] or []:
+            matrix[i, term_pos[cell["term"]]] = cell["n"]
+    shared = spark.sparkContext.broadcast((matrix, sig_ids, n_items, norms))
+    term_ids = spark.createDataFrame(list(term_pos.items()), "term string, term_pos int")
+    return shared, term_ids
+
+
+def _dense_vectors(q_terms: DataFrame, term_ids: DataFrame, key: str) -> DataFrame:
+    """One row per query: ``key``, t_pos (matrix columns) and t_n (counts)."""
+    return (
+        q_terms.join(F.broadcast(term_ids), "term")
+        .groupBy(key)
+        .agg(F.collect_list("term_pos").alias("t_pos"), F.collect_list("n").alias("t_n"))
+    )
+
+
+def _keys(prof_m, c, norms):
+    """Cosine keys dot^2 / (nn_q * nn_c), computed with the same double steps as the SQL path."""
+    dot = prof_m @ c.T
+    nn_q = (prof_m * prof_m).sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(dot > 0, (dot * dot) / (nn_q[:, None] * norms[None, :]), 0.0)
+
+
+def _fill_profile(part, width):
+    prof_m = np.zeros((len(part), width), dtype=np.float64)
+    for row, (tp, tn) in enumerate(zip(part["t_pos"], part["t_n"])):
+        if tp is not None and len(tp):
+            prof_m[row, np.asarray(tp, dtype=np.int64)] = np.asarray(tn, dtype=np.float64)
+    return prof_m
+
+
+def dense_top_signatures(
+    index: SignatureIndex, q_terms: DataFrame, k_plus: int, max_cells: int = MAX_DENSE_CELLS
+) -> DataFrame | None:
+    """The best ``k_plus`` signatures per query by (key desc, sig_id), scored densely.
+
+    ``q_terms``: qid, term, n.  Returns qid, sig_id, key (positive keys
+    only), or None when the signature matrix is too large to broadcast.
+    """
+    found = dense_catalog(index, max_cells)
+    if found is None:
+        return None
+    shared, term_ids = found
+    spark = q_terms.sparkSession
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inputs = _dense_vectors(q_terms, term_ids, "qid").repartition(spread)
+
+    def score(batches):
+        import pandas as pd
+
+        c, ids, _items, norms = shared.value
+        chunk = max(1, 4_000_000 // len(ids))
+        take = min(k_plus, len(ids))
+        for pdf in batches:
+            for lo in range(0, len(pdf), chunk):
+                part = pdf.iloc[lo:lo + chunk]
+                key = _keys(_fill_profile(part, c.shape[1]), c, norms)
+                # A stable sort of -key keeps equal keys in sig_id order.
+                order = np.argsort(-key, axis=1, kind="stable")[:, :take]
+                best = np.take_along_axis(key, order, axis=1)
+                rows, cols = np.nonzero(best > 0)
+                yield pd.DataFrame({
+                    "qid": part["qid"].to_numpy()[rows],
+                    "sig_id": ids[order[rows, cols]],
+                    "key": best[rows, cols],
+                })
+
+    return inputs.mapInPandas(score, "qid long, sig_id long, key double")
+
+
 def _joined_profile_candidates(index, profiles, r_sig, users, k, salt_buckets):
     """Candidate signatures per user through the salted term join (any vocabulary size)."""
     norms = profiles.groupBy("user_id").agg(F.sum(F.col("n") * F.col("n")).alias("nn"))
@@ -250,46 +357,15 @@ def _joined_profile_candidates(index, profiles, r_sig, users, k, salt_buckets):
 def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
     """Candidate signatures per user by dense scoring in numpy, or None when too large.
 
-    The signature-by-term count matrix is gathered once (its size is checked
-    against ``max_cells``) and broadcast; users stream through
-    ``mapInPandas`` in Arrow batches and are scored with one matrix product
-    per chunk.  Keys use the same double operations as the SQL path, so
-    exact ties are the same.
+    Users stream through ``mapInPandas`` in Arrow batches and are scored
+    against the broadcast signature matrix with one matrix product per chunk.
     """
-    import numpy as np
-
-    spark = profiles.sparkSession
-    vocab = index.terms.select("term").distinct()
-    n_terms = vocab.count()
-    n_sigs = index.sigs.count()
-    if n_terms * n_sigs > max_cells or n_sigs == 0:
+    found = dense_catalog(index, max_cells)
+    if found is None:
         return None
-    terms = sorted(r["term"] for r in vocab.collect())
-    term_pos = {t: i for i, t in enumerate(terms)}
-    sig_rows = (
-        index.sigs.join(
-            index.terms.groupBy("sig_id").agg(F.collect_list(F.struct("term", "n")).alias("cells")),
-            "sig_id", "left",
-        )
-        .select("sig_id", "n_items", "nn", "cells")
-        .orderBy("sig_id")
-        .collect()
-    )
-    sig_ids = np.array([r["sig_id"] for r in sig_rows], dtype=np.int64)
-    n_items = np.array([r["n_items"] for r in sig_rows], dtype=np.float64)
-    nn_c = np.array([r["nn"] for r in sig_rows], dtype=np.float64)
-    matrix = np.zeros((len(sig_rows), len(terms)), dtype=np.float64)
-    for i, r in enumerate(sig_rows):
-        for cell in r["cells"] or []:
-            matrix[i, term_pos[cell["term"]]] = cell["n"]
-    shared = spark.sparkContext.broadcast((matrix, sig_ids, n_items, nn_c))
-
-    term_ids = spark.createDataFrame(list(term_pos.items()), "term string, term_pos int")
-    prof = (
-        profiles.join(F.broadcast(term_ids), "term")
-        .groupBy("user_id")
-        .agg(F.collect_list("term_pos").alias("t_pos"), F.collect_list("n").alias("t_n"))
-    )
+    shared, term_ids = found
+    spark = profiles.sparkSession
+    prof = _dense_vectors(profiles, term_ids, "user_id")
     rated = r_sig.groupBy("user_id").agg(
         F.collect_list("sig_id").alias("r_sig"), F.collect_list("r").alias("r_n")
     )
@@ -310,21 +386,12 @@ def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
         for pdf in batches:
             for lo in range(0, len(pdf), chunk):
                 part = pdf.iloc[lo:lo + chunk]
-                b = len(part)
-                prof_m = np.zeros((b, c.shape[1]), dtype=np.float64)
-                rated_m = np.zeros((b, n_s), dtype=np.float64)
-                for row, (tp, tn, rs, rn) in enumerate(
-                    zip(part["t_pos"], part["t_n"], part["r_sig"], part["r_n"])
-                ):
-                    if tp is not None and len(tp):
-                        prof_m[row, np.asarray(tp, dtype=np.int64)] = np.asarray(tn, dtype=np.float64)
+                rated_m = np.zeros((len(part), n_s), dtype=np.float64)
+                for row, (rs, rn) in enumerate(zip(part["r_sig"], part["r_n"])):
                     if rs is not None and len(rs):
                         at = np.searchsorted(ids, np.asarray(rs, dtype=np.int64))
                         rated_m[row, at] = np.asarray(rn, dtype=np.float64)
-                dot = prof_m @ c.T
-                nn_u = (prof_m * prof_m).sum(axis=1)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    key = np.where(dot > 0, (dot * dot) / (nn_u[:, None] * norms[None, :]), 0.0)
+                key = _keys(_fill_profile(part, c.shape[1]), c, norms)
                 avail = np.where(key > 0, items[None, :] - rated_m, 0.0)
                 order = np.argsort(-key, axis=1, kind="stable")
                 ks = np.take_along_axis(key, order, axis=1)
@@ -340,14 +407,13 @@ def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
                 rows, cols_at = np.nonzero(keep)
                 sig_at = order[rows, cols_at]
                 users_b = part["user_id"].to_numpy()
-                out = pd.DataFrame({
+                yield pd.DataFrame({
                     "user_id": users_b[rows],
                     "sig_id": ids[sig_at],
                     "key": ks[rows, cols_at],
                     "r": rated_m[rows, sig_at].astype(np.int64),
                     "n_items": items[sig_at].astype(np.int64),
-                })
-                yield out[cols]
+                })[cols]
                 short = avail.sum(axis=1) < k
                 if short.any():
                     m = int(short.sum())

@@ -241,7 +241,9 @@ def _attach(recs: DataFrame, catalog: DataFrame, cols: list[str]) -> DataFrame:
 
 def recommend_in(catalog: DataFrame, title: str | None, k: int = K, drop: str = "first") -> DataFrame:
     """The k items most like one title in ``catalog`` (vectors included)."""
-    recs = recommend_for_queries(catalog, _one_query(catalog, title), k, drop, salt_buckets=1)
+    recs = recommend_for_queries(
+        catalog, _one_query(catalog, title), k, drop, salt_buckets=1, dense=False
+    )
     return _attach(recs, catalog, ["movie_id", "title", "genres"])
 
 
@@ -444,7 +446,7 @@ def batch_recommend_titles(
     movies = read_movies(spark, folder)
     catalog = raw_vectors(spark, folder)
     queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
-    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1)
+    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1, dense=False)
     out = _attach(recs, catalog, ["title"]).select("rank", "line_no", "title")
     root = out_path or fresh_path(spark, "batch_recommend_titles")
     profile.value_counts(movies, "genres").write.parquet(f"{root}/genre_value_counts")
@@ -496,7 +498,7 @@ def notebook_recommend_report(
     features.term_matrix_shape(catalog).write.parquet(f"{root}/matrix_shape")
     features.term_matrix_sample(catalog).write.parquet(f"{root}/matrix_sample")
     queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
-    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1)
+    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1, dense=False)
     return _attach(recs, catalog, ["title", "genres"]).select("rank", "title", "genres")
 
 
