@@ -267,20 +267,30 @@ def _dense_vectors(q_terms: DataFrame, term_ids: DataFrame, key: str) -> DataFra
     )
 
 
-def _keys(prof_m, c, norms):
-    """Cosine keys dot^2 / (nn_q * nn_c), computed with the same double steps as the SQL path."""
-    dot = prof_m @ c.T
-    nn_q = (prof_m * prof_m).sum(axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(dot > 0, (dot * dot) / (nn_q[:, None] * norms[None, :]), 0.0)
+def _dense_scorer():
+    """The per-chunk scoring kernel shipped to Python workers.
 
+    It is built inside a function so that the workers receive it by value
+    and need nothing but numpy: they do not have to import this package.
+    """
+    import numpy as np_
+
+    def profile_matrix(part, width):
+        prof = np_.zeros((len(part), width), dtype=np_.float64)
+        for row, (tp, tn) in enumerate(zip(part["t_pos"], part["t_n"])):
+            if tp is not None and len(tp):
+                prof[row, np_.asarray(tp, dtype=np_.int64)] = np_.asarray(tn, dtype=np_.float64)
+        return prof
+
+    def keys(part, c, norms):
+        """Cosine keys dot^2 / (nn_q * nn_c), with the same double steps as the SQL path."""
+        prof = profile_matrix(part, c.shape[1])
+        dot = prof @ c.T
+        nn_q = (prof * prof).sum(axis=1)
+        with np_.errstate(divide="ignore", invalid="ignore"):
+            return np_.where(dot > 0, (dot * dot) / (nn_q[:, None] * norms[None, :]), 0.0)
 
-def _fill_profile(part, width):
-    prof_m = np.zeros((len(part), width), dtype=np.float64)
-    for row, (tp, tn) in enumerate(zip(part["t_pos"], part["t_n"])):
-        if tp is not None and len(tp):
-            prof_m[row, np.asarray(tp, dtype=np.int64)] = np.asarray(tn, dtype=np.float64)
-    return prof_m
+    return keys
 
 
 def dense_top_signatures(
@@ -298,8 +308,10 @@ def dense_top_signatures(
     spark = q_terms.sparkSession
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     inputs = _dense_vectors(q_terms, term_ids, "qid").repartition(spread)
+    keys_of = _dense_scorer()
 
     def score(batches):
+        import numpy as np
         import pandas as pd
 
         c, ids, _items, norms = shared.value
@@ -308,7 +320,7 @@ def dense_top_signatures(
         for pdf in batches:
             for lo in range(0, len(pdf), chunk):
                 part = pdf.iloc[lo:lo + chunk]
-                key = _keys(_fill_profile(part, c.shape[1]), c, norms)
+                key = keys_of(part, c, norms)
                 # A stable sort of -key keeps equal keys in sig_id order.
                 order = np.argsort(-key, axis=1, kind="stable")[:, :take]
                 best = np.take_along_axis(key, order, axis=1)
@@ -375,8 +387,10 @@ def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
     inputs = (
         users.join(prof, "user_id", "left").join(rated, "user_id", "left").repartition(spread)
     )
+    keys_of = _dense_scorer()
 
     def score(batches):
+        import numpy as np
         import pandas as pd
 
         c, ids, items, norms = shared.value
@@ -391,7 +405,7 @@ def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
                     if rs is not None and len(rs):
                         at = np.searchsorted(ids, np.asarray(rs, dtype=np.int64))
                         rated_m[row, at] = np.asarray(rn, dtype=np.float64)
-                key = _keys(_fill_profile(part, c.shape[1]), c, norms)
+                key = keys_of(part, c, norms)
                 avail = np.where(key > 0, items[None, :] - rated_m, 0.0)
                 order = np.argsort(-key, axis=1, kind="stable")
                 ks = np.take_along_axis(key, order, axis=1)
