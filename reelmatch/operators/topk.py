@@ -470,8 +470,9 @@ def recommend_for_profiles(
     contributes its first ``k + r`` items (r = the user's rated items in it),
     so at least k unrated ones.  Users with fewer than k positive unrated
     items are filled with the first unrated items of the catalog at score 0:
-    the first ``2k + 2R`` lines (R = the user's rated items) always hold k
-    of them.
+    the first ``R + 2k`` lines (R = the user's rated items) always hold k
+    of them, since every positive item there is rated or one of fewer than
+    k positive unrated ones.
     """
     index = build_index(vectors, 1)
     items = vectors.select("line_no", "sig").join(index.sigs.select("sig", "sig_id", "n_items"), "sig")
@@ -500,7 +501,7 @@ def recommend_for_profiles(
     )
     zero = (
         fill.join(r_user, "user_id")
-        .withColumn("grank", F.explode(F.sequence(F.lit(1).cast("long"), 2 * F.col("r_all") + 2 * k)))
+        .withColumn("grank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("r_all") + 2 * k)))
         .join(order, "grank")
         .select("user_id", "line_no", F.lit(0.0).alias("key"))
     )

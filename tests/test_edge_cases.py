@@ -212,3 +212,17 @@ def test_format_percent_rounds_half_even(spark):
     df = spark.createDataFrame([(0.125,), (0.375,), (18 / 19,), (1.0,), (None,)], "x double")
     got = [r["p"] for r in df.select(format_percent("x").alias("p")).collect()]
     assert got == ["12%", "38%", "95%", "100%", None]
+
+
+def test_results_do_not_depend_on_partitioning(spark, edge, golden):
+    base = sorted(clean.prepare_catalog(edge).collect())
+    lists = sorted(recommend_all_lists(golden, 5).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            split = edge.repartition(int(parts))
+            assert sorted(clean.prepare_catalog(split).collect()) == base
+            assert sorted(recommend_all_lists(golden.repartition(int(parts)), 5).collect()) == lists
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
