@@ -1,6 +1,6 @@
 """Catalog cleaning: missing values, the '-' sentinel, duplicate titles.
 
-The application's cleaning runs, in this order: drop rows with a missing
+Strict cleaning runs, in this order: drop rows with a missing
 title or genre string, drop rows whose genre string is exactly ``-``, keep
 the first row (smallest ``line_no``) of every title, renumber the survivors
 densely in file order.  The order matters: a title whose first row was
@@ -57,12 +57,12 @@ def with_position(df: DataFrame, order_col: str = "line_no", pos_col: str = "pos
 
 
 def clean_catalog(movies: DataFrame) -> DataFrame:
-    """The application's cleaned catalog, without positions."""
+    """The strictly cleaned catalog, without positions."""
     return keep_first(drop_sentinel(drop_missing(movies, ["title", "genres"])), "title")
 
 
 def notebook_catalog(movies: DataFrame) -> DataFrame:
-    """The analysis script's catalog: sentinel dropped, first row per title; nulls stay."""
+    """Lenient cleaning: sentinel dropped, first row per title; missing values stay."""
     return keep_first(drop_sentinel(movies), "title")
 
 
@@ -74,7 +74,7 @@ def prepare_catalog(movies: DataFrame) -> DataFrame:
 
 
 def prepare_catalog_notebook(movies: DataFrame) -> DataFrame:
-    """Notebook cleaning with dense positions: pos, line_no, title, genres."""
+    """Lenient cleaning with dense positions: pos, line_no, title, genres."""
     return with_position(notebook_catalog(movies)).select(
         F.col("pos").cast("long"), "line_no", "title", "genres"
     )
@@ -109,7 +109,7 @@ def cleaning_row_counts(movies: DataFrame) -> DataFrame:
 
 
 def cleaning_rejects(movies: DataFrame) -> DataFrame:
-    """Every row the application's cleaning removes, with the step that removed it.
+    """Every row strict cleaning removes, with the step that removed it.
 
     ``kept_line`` is the line of the row kept for the title when the reason
     is ``duplicate_title``.

@@ -1,8 +1,8 @@
 """Catalog jobs: cleaning, its audit trail, features and profiles of the movies table.
 
 Each job takes the folder that holds the source tables and returns a
-DataFrame.  Jobs that the application runs as a step of its pipeline
-(``prepare_catalog``) also write their result as a table.
+DataFrame.  Jobs whose result feeds later steps (``prepare_catalog``)
+also write it as a table.
 """
 
 from __future__ import annotations
@@ -158,13 +158,13 @@ def _write(spark: SparkSession, df: DataFrame, name: str, out_path: str | None)
 
 
 def prepare_catalog(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """The application's cleaned catalog, written as a table and read back."""
+    """The cleaned catalog (strict cleaning), written as a table and read back."""
     cleaned = clean.prepare_catalog(read_movies(spark, folder))
     return _write(spark, cleaned.sortWithinPartitions("pos"), "prepare_catalog", out_path)
 
 
 def prepare_catalog_notebook(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis script's cleaning: sentinel and duplicate titles dropped, nulls kept."""
+    """Lenient cleaning: sentinel and duplicate titles dropped, missing values kept."""
     return clean.prepare_catalog_notebook(read_movies(spark, folder))
 
 

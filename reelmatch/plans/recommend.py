@@ -215,7 +215,7 @@ WHERE r.qa = {_FIRST_TITLE} AND r.place BETWEEN 2 AND 20
 
 
 def cleaned_vectors(spark: SparkSession, folder: str, binary: bool = False) -> DataFrame:
-    """The application's cleaned catalog with token vectors.
+    """The cleaned catalog (strict cleaning) with token vectors.
 
     It feeds several branches of every ranking plan (signatures, heads,
     numbering, attributes), so it is checkpointed once instead of being
@@ -385,7 +385,7 @@ def recommend_all_approx(spark: SparkSession, folder: str, k: int = K) -> DataFr
 
 
 def app_recommend_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """The interactive app's job for every title request.
+    """Recommendations for every title request, with the tables around them.
 
     Writes the cleaned catalog, the recommendations (request_id, rank,
     movie_id, title, genres, score), the genre histogram per request and the
@@ -438,7 +438,7 @@ def batch_recommend_titles(
     spark: SparkSession, folder: str, title: str | None = None, k: int = K,
     out_path: str | None = None,
 ) -> DataFrame:
-    """The distributed batch script's job: titles of the k items most like one title.
+    """Titles of the k items most like one title over the uncleaned catalog.
 
     The catalog is every movies row, uncleaned.  Genre value counts, the
     vocabulary and the matrix shape are written as side outputs.
@@ -456,7 +456,7 @@ def batch_recommend_titles(
 
 
 def picker_recommend_titles(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    """The minimal picker app for every request: titles of the k most similar items.
+    """For every title request, the titles of the k most similar items.
 
     The catalog is every movies row, uncleaned; a request's query item is the
     first row carrying its title exactly.
@@ -477,7 +477,7 @@ def notebook_recommend_report(
     spark: SparkSession, folder: str, title: str | None = None, k: int = K,
     out_path: str | None = None,
 ) -> DataFrame:
-    """The batch analysis script's job: profile, clean without the missing step, recommend.
+    """Profile the catalog, clean it leniently, and recommend for one title.
 
     Side outputs (distinct ids, schema, null counts, numeric summary, genre
     counts, row counts before and after cleaning, term matrix shape and a
