@@ -52,12 +52,16 @@ def with_row_index(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_by)
     keys = [*_as_cols(groups), *_as_cols(order_by)]
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged partitions stay contiguous and in order.
+    ranged = (
+        df.repartitionByRange(num_partitions, *keys) if num_partitions
+        else df.repartitionByRange(*keys)
+    )
     tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -306,7 +306,9 @@ def dense_top_signatures(
         return None
     shared, term_ids = found
     spark = q_terms.sparkSession
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # CPU-bound scoring of an input that is small in bytes: spread it over
+    # the cluster's cores rather than leave it to coalescing.
+    spread = spark.sparkContext.defaultParallelism
     inputs = _dense_vectors(q_terms, term_ids, "qid").repartition(spread)
     keys_of = _dense_scorer()
 
@@ -382,8 +384,8 @@ def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
         F.collect_list("sig_id").alias("r_sig"), F.collect_list("r").alias("r_n")
     )
     # Scoring is CPU-bound while its input is small in bytes, so it is spread
-    # over a fixed number of partitions rather than left to coalescing.
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # over the cluster's cores rather than left to coalescing.
+    spread = spark.sparkContext.defaultParallelism
     inputs = (
         users.join(prof, "user_id", "left").join(rated, "user_id", "left").repartition(spread)
     )
