@@ -270,3 +270,32 @@ def range_partition(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
 
 # The streamed catalog ends as the cleaned catalog without positions.
 CATALOG_STREAM_PREPARE_SQL = f"SELECT line_no, movie_id, title, genres FROM ({CLEAN_SQL})"
+
+
+CATALOG_SIGNATURE_STATS_SQL = f"""
+WITH t AS (
+  SELECT line_no, list_sort({TOKENS_SQL}) AS toks FROM ({CLEAN_SQL})),
+s AS (
+  SELECT len(list_distinct(toks)) AS distinct_tokens, toks::VARCHAR AS sig, count(*) AS n
+  FROM t GROUP BY 1, 2)
+SELECT distinct_tokens::INT AS distinct_tokens, sum(n)::BIGINT AS items,
+       count(*)::BIGINT AS signatures, max(n)::BIGINT AS largest_signature
+FROM s GROUP BY distinct_tokens
+"""
+
+
+def catalog_signature_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, distinct token signatures and the largest signature per number of distinct tokens.
+
+    Ranking scores pairs of signatures, so these figures size that stage
+    before a run: the number of signatures, not of items, drives its cost.
+    """
+    items = features.with_vectors(clean.clean_catalog(read_movies(spark, folder)))
+    per_sig = items.groupBy(
+        F.size(F.array_distinct("tokens")).alias("distinct_tokens"), "sig"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_sig.groupBy(F.col("distinct_tokens").cast("int").alias("distinct_tokens")).agg(
+        F.sum("n").cast("long").alias("items"),
+        F.count(F.lit(1)).cast("long").alias("signatures"),
+        F.max("n").cast("long").alias("largest_signature"),
+    )

@@ -28,6 +28,7 @@ CASES = {
     "genre_frequency_weights": (catalog.genre_frequency_weights, catalog.GENRE_FREQUENCY_WEIGHTS_SQL),
     "distinct_count": (catalog.distinct_count, catalog.DISTINCT_COUNT_SQL),
     "range_partition": (catalog.range_partition, catalog.RANGE_PARTITION_SQL),
+    "catalog_signature_stats": (catalog.catalog_signature_stats, catalog.CATALOG_SIGNATURE_STATS_SQL),
     "schema_profile": (profiles.schema_profile, profiles.SCHEMA_PROFILE_SQL),
     "null_counts": (profiles.null_counts, profiles.NULL_COUNTS_SQL),
     "describe_numeric": (profiles.describe_numeric, profiles.DESCRIBE_NUMERIC_SQL),
