@@ -195,3 +195,15 @@ def test_ranking_plans_stay_on_the_jvm(spark, sf001):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_ratings_upsert_is_idempotent_and_order_free(spark, sf001):
+    feed = spark.read.parquet(os.path.join(sf001, "ratings.parquet"))
+    want = sorted(ratings.merge_latest(spark, feed, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "all").collect())
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late, early = feed.randomSplit([0.5, 0.5], seed=11)
+    ratings.merge_latest(spark, late, root, "late")
+    ratings.merge_latest(spark, early, root, "early")
+    again = sorted(ratings.merge_latest(spark, early, root, "early").collect())
+    assert again == want
+    assert_same(ratings.merge_latest(spark, feed, root, "all"), sf001, ratings.RATINGS_UPSERT_LATEST_SQL)
