@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from reelmatch.operators import ratings as R
 from reelmatch.session import fresh_path
@@ -75,22 +76,21 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``feed`` into the current-ratings table at ``table_root``.
 
-    The table keeps the distinct valid versions of every (user, movie), one
-    partition per feed; merging a feed replaces only that feed's partition,
-    so a rerun of the same feed leaves the table unchanged and feeds can
-    arrive in any order.  Returns the current rating per (user, movie).
+    The table keeps the distinct valid versions of every (user, movie), in
+    one partition per feed.  A merge appends only versions the table does
+    not hold yet, so a rerun of the same feed adds nothing and feeds can
+    arrive in any order; nothing stored is rewritten or removed.  Returns
+    the current rating per (user, movie).
     """
     versions = f"{table_root}/versions"
-    (
-        R.valid_versions(feed).distinct()
-        .withColumn("feed_id", F.lit(feed_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_id")
-        .parquet(versions)
-    )
-    stored = spark.read.parquet(versions).drop("feed_id")
-    return R.latest_ratings(stored)
+    fresh = R.valid_versions(feed).distinct()
+    try:
+        stored = spark.read.parquet(versions).drop("feed_id")
+        fresh = fresh.join(stored, R.FEED_COLUMNS, "left_anti")
+    except AnalysisException:
+        pass
+    fresh.withColumn("feed_id", F.lit(feed_id)).write.mode("append").partitionBy("feed_id").parquet(versions)
+    return R.latest_ratings(spark.read.parquet(versions).drop("feed_id"))
 
 
 def ratings_upsert_latest(

@@ -108,6 +108,6 @@ def purchase_classifier(spark: SparkSession, folder: str, model_path: str | None
     shoppers = read_shoppers(spark, folder)
     model, metrics = train(shoppers)
     root = model_path or fresh_path(spark, "purchase_classifier")
-    model.write().overwrite().save(f"{root}/model")
-    metrics.write.mode("overwrite").parquet(f"{root}/held_out_metrics")
+    model.write().save(f"{root}/model")
+    metrics.write.parquet(f"{root}/held_out_metrics")
     return predict(PipelineModel.load(f"{root}/model"), shoppers)

@@ -6,12 +6,13 @@ checkpoint folder, so a stopped job resumes where it left off:
 * requests are joined to a precomputed table of recommendation lists
   (stream-static join) and appended to a file sink, whose commit log makes
   every micro-batch land exactly once;
-* ratings are validated per micro-batch; each batch writes only its own
-  partition (``batch_id=N``, replaced if the batch is re-run after a
-  failure) and drops rows already stored by earlier batches;
+* ratings are validated per micro-batch and appended, minus the rows the
+  table already holds, so a batch re-run after a failure adds nothing twice;
 * catalog rows are merged per micro-batch into a new snapshot of the
-  cleaned catalog (``v=N``), built from snapshot ``N-1``; re-running batch
-  N rebuilds the same snapshot.
+  cleaned catalog (``v=N``), built from snapshot ``N-1``; a snapshot is
+  written once, and a re-run of batch N finds it in place.
+
+Nothing already stored is rewritten or removed.
 
 No watermark is used: lateness of a request or a rating changes nothing
 and nothing is dropped for it.
@@ -94,7 +95,7 @@ def request_stream_recommend(
     lists_path = f"{root}/lists"
     if _read_or_none(spark, lists_path) is None:
         catalog = with_vectors(clean_catalog(read_movies(spark, folder)))
-        serving_lists(catalog).write.mode("overwrite").parquet(lists_path)
+        serving_lists(catalog).write.parquet(lists_path)
     requests = stream_table(
         spark, source or table_path(folder, "title_requests"), "title_requests", max_files_per_trigger
     )
@@ -102,7 +103,7 @@ def request_stream_recommend(
 
 
 def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: str):
-    """A ``foreachBatch`` function that validates one batch and stores it idempotently."""
+    """A ``foreachBatch`` function that validates one batch and appends what is new."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -114,21 +115,23 @@ def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: st
             if span["lo"] is not None:
                 # Exact repeats share received_at, so only stored rows in the
                 # batch's received_at span can repeat a row of the batch.
-                earlier = stored.where(
-                    (F.col("batch_id") != F.lit(batch_id))
-                    & F.col("received_at").between(span["lo"], span["hi"])
-                ).drop("batch_id")
-                fresh = fresh.join(earlier, fresh.columns, "left_anti")
-        (
-            fresh.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(clean_path)
-        )
-        (
-            R.quarantine_rows(flagged).withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(quarantine_path)
-        )
+                earlier = stored.where(F.col("received_at").between(span["lo"], span["hi"]))
+                fresh = fresh.join(earlier.drop("batch_id"), fresh.columns, "left_anti")
+        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(clean_path)
+        rejected = R.quarantine_rows(flagged).withColumn("batch_id", F.lit(batch_id))
+        seen = _read_or_none(spark, quarantine_path)
+        if seen is not None:
+            # A re-run of this batch finds its own rows already stored;
+            # rejected rows may hold nulls, so they are matched null-safely.
+            cols = rejected.columns
+            prev = seen.where(F.col("batch_id") == batch_id).select(
+                *[F.col(c).alias(f"_rm_{c}") for c in cols]
+            )
+            same = [rejected[c].eqNullSafe(prev[f"_rm_{c}"]) for c in cols]
+            rejected = rejected.join(prev, same, "left_anti")
+        rejected.write.mode("append").partitionBy("batch_id").parquet(quarantine_path)
 
     return write_batch
 
@@ -158,6 +161,8 @@ def catalog_batch_writer(table_path_: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if _read_or_none(spark, f"{table_path_}/v={batch_id}") is not None:
+            return
         eligible = drop_sentinel(drop_missing(batch, ["title", "genres"])).select(
             "line_no", "movie_id", "title", "genres"
         )
@@ -165,18 +170,16 @@ def catalog_batch_writer(table_path_: str):
             previous = _read_or_none(spark, f"{table_path_}/v={batch_id - 1}")
             if previous is not None:
                 eligible = previous.unionByName(eligible)
-        keep_first(eligible, "title").write.mode("overwrite").parquet(f"{table_path_}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(
-            f"{table_path_}/_current"
-        )
+        keep_first(eligible, "title").write.parquet(f"{table_path_}/v={batch_id}")
 
     return write_batch
 
 
 def current_catalog(spark: SparkSession, table_path_: str) -> DataFrame:
     """The latest snapshot of a streamed catalog table."""
-    version = spark.read.parquet(f"{table_path_}/_current").first()["version"]
-    return spark.read.parquet(f"{table_path_}/v={version}")
+    snapshots = spark.read.parquet(table_path_)
+    version = snapshots.agg(F.max("v")).first()[0]
+    return snapshots.where(F.col("v") == version).drop("v")
 
 
 def catalog_stream_prepare(
@@ -191,6 +194,6 @@ def catalog_stream_prepare(
     table = f"{root}/catalog"
     rows = stream_table(spark, source or table_path(folder, "movies"), "movies", max_files_per_trigger)
     _run(rows.writeStream.foreachBatch(catalog_batch_writer(table)), f"{root}/_checkpoint")
-    if _read_or_none(spark, f"{table}/_current") is None:
+    if _read_or_none(spark, table) is None:
         return keep_first(read_movies(spark, folder).limit(0), "title")
     return current_catalog(spark, table)
