@@ -4,9 +4,10 @@ An item is found where some stretch of a document is within
 ``MAX_EDIT_SHARE`` of the item's length in edits.  Texts are compared as
 UTF-8 bytes with A-Z lower-cased.
 
-1. An item is cut into one piece more than the edits allowed.  Any match
-   holds one of them unchanged, so windows of the item's size are taken only
-   where a piece occurs, found for all items in one pass over a document.
+1. An item is cut into ``UNCHANGED`` pieces more than the edits allowed.  Any
+   match holds that many of them unchanged and nearly in place, so windows of
+   the item's size are taken only there.  The pieces of all items are found in
+   one pass over a document.
 2. CGK embedding: a random walk reads a window, staying on or leaving each
    byte by a shared coin for that step and byte.  Strings at a small edit
    distance give outputs at a small Hamming distance.  Windows whose output
@@ -34,6 +35,7 @@ from reelmatch.llm.tables import read_corpus_table, ship_package, without_ids
 
 MAX_EDIT_SHARE = 0.1
 BLOCK_ITEMS = 10_000
+UNCHANGED = 3
 RECALL = 0.99
 # Share of embedded positions at which strings at the largest distance still agree.
 LEAST_AGREEMENT = 0.4
@@ -74,7 +76,7 @@ class ItemFinder:
         self.pieces = ahocorasick.Automaton()
         places = defaultdict(list)
         for number, (_, item) in enumerate(items):
-            count = self.allowed(item) + 1
+            count = self.allowed(item) + self.unchanged(item)
             cuts = [len(item) * i // count for i in range(count + 1)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 places[item[start:end].decode("latin-1")].append((number, end))
@@ -86,6 +88,7 @@ class ItemFinder:
         random = np.random.default_rng(SEED)
         longest = max(len(item) for _, item in items)
         self.coins = random.integers(0, 2, (WALKS, 2 * longest, 257), dtype=np.int64)
+        self.coins[:, :, 256] = 0  # the end is never left
         self.sampled = random.random((WALKS, tables, SAMPLED))
         lengths = np.array([len(item) for _, item in items])
         self.embedded = [self.embed([item for _, item in items], walk) for walk in range(WALKS)]
@@ -96,18 +99,24 @@ class ItemFinder:
     def allowed(item: bytes) -> int:
         return int(MAX_EDIT_SHARE * len(item))
 
+    @classmethod
+    def unchanged(cls, item: bytes) -> int:
+        """Pieces that a match leaves as they are; an item too short for edits is one piece."""
+        return UNCHANGED if cls.allowed(item) else 1
+
     def embed(self, windows: list[bytes], walk: int) -> np.ndarray:
-        """The walk's output for each window, one row each; 256 stands for its end."""
+        """The walk's output for each window, one column each; 256 stands for its end."""
         longest = max(map(len, windows))
         table = np.full((len(windows), longest + 1), 256, np.int64)
         for row, window in enumerate(windows):
             table[row, : len(window)] = np.frombuffer(window, np.uint8)
-        at, rows = np.zeros(len(windows), np.int64), np.arange(len(windows))
-        output = np.empty((len(windows), 2 * longest), np.int16)
+        table = table.ravel()
+        at = np.arange(len(windows)) * (longest + 1)
+        output = np.full((2 * longest + 1, len(windows)), 256, np.int16)
         for step, coins in enumerate(self.coins[walk, : 2 * longest]):
-            byte = table[rows, at]
-            output[:, step] = byte
-            at = np.minimum(at + coins[byte], longest)
+            byte = table.take(at)
+            output[step] = byte
+            at += coins.take(byte)
         return output
 
     def similar(self, windows: list[bytes], numbers: np.ndarray) -> np.ndarray:
@@ -117,21 +126,28 @@ class ItemFinder:
             left = np.flatnonzero(~found)
             if len(left):
                 output = self.embed([windows[i] for i in left], walk)
-                # Past the end of a walk that was cut short stands the end mark.
-                output = np.pad(output, ((0, 0), (0, 1)), constant_values=256)
                 positions = self.positions[walk][numbers[left]]
-                rows = np.arange(len(left))[:, None, None]
-                same = output[rows, np.minimum(positions, output.shape[1] - 1)] == self.embedded[walk][numbers[left][:, None, None], positions]
+                # The last row holds end marks, for windows shorter than their item.
+                own = output[np.minimum(positions, len(output) - 1), np.arange(len(left))[:, None, None]]
+                same = own == self.embedded[walk][positions, numbers[left][:, None, None]]
                 found[left] = same.all(axis=2).any(axis=1)
         return found
 
     def windows(self, text: bytes) -> set[tuple[int, int]]:
-        """(item number, start) of the windows around unchanged pieces."""
-        return {
-            (number, last + 1 - end)
-            for last, found in self.pieces.iter(text.decode("latin-1"))
-            for number, end in found
-        }
+        """(item number, start) of the windows that hold enough unchanged pieces."""
+        starts = defaultdict(list)
+        for last, found in self.pieces.iter(text.decode("latin-1")):
+            for number, end in found:
+                starts[number].append(last + 1 - end)
+        windows = set()
+        for number, found in starts.items():
+            item = self.items[number][1]
+            more = self.unchanged(item) - 1
+            found.sort()
+            # Edits before a piece move it, by no more than there are edits.
+            near = zip(found, found[more:], strict=False)
+            windows.update((number, low) for low, high in near if high - low <= self.allowed(item))
+        return windows
 
     def find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(row, item id, edits) of every item within its allowed edits in a text."""
