@@ -13,7 +13,9 @@ Counts for suffixes, hosts and parents are grouped sums of the languages that
 the texts alone suggest, over all rows.
 
 A row is rejected (``kept`` false, no language) when its text is null or has
-no letters, or when no language reaches ``LEAST_PROBABILITY``.
+no letters, or when no language reaches ``LEAST_PROBABILITY``.  A model that was
+fitted on no labelled row tells languages apart no better than chance; rows with
+letters are then kept, if need be without a language.
 """
 
 from __future__ import annotations
@@ -166,11 +168,12 @@ def identify_languages(rows: DataFrame, model: np.ndarray) -> DataFrame:
         ).alias("posterior"),
     )
     best = F.array_max("posterior")
-    kept = F.coalesce(best >= LEAST_PROBABILITY, F.lit(False))
+    sure = best >= LEAST_PROBABILITY
+    kept = F.coalesce(sure if np.ptp(model, axis=0).any() else best > 0, F.lit(False))
     names = F.array(*map(F.lit, LANGUAGES))
     return fused.select(
         "row_id",
-        F.when(kept, names[(F.array_position("posterior", best) - 1).cast("int")]).alias("language"),
+        F.when(sure, names[(F.array_position("posterior", best) - 1).cast("int")]).alias("language"),
         best.alias("probability"),
         kept.alias("kept"),
     )
