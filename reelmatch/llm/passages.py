@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from reelmatch.llm.pieces import text_chunks
 from reelmatch.llm.tables import read_corpus_table, ship_package
 
 WINDOW_WORDS = 13
-# More shards than tasks, so that a task holds one small part at a time.
-SHARD_BITS = 8
+# A task handles its shards one after the other and holds one at a time.
+SHARDS_PER_TASK = 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,17 +72,31 @@ def _first_places(windows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
     return order, ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers as all first bytes, then all second bytes, ...: small ones compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _packed(shards: np.ndarray, known: bool, windows: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with its windows and their ids; ``shards`` is sorted."""
+    """One row per shard: the steps between its sorted windows, and the windows' ids."""
     cuts = np.r_[0, np.flatnonzero(np.diff(shards)) + 1, len(shards)] if len(shards) else np.zeros(1, int)
-    lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x, pa.int64())) for x in (windows, ids)]
+    parts = [slice(*bounds) for bounds in zip(cuts[:-1], cuts[1:], strict=True)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(shards[cuts[:-1]], pa.int32()), pa.array([known] * (len(cuts) - 1), pa.bool_()), *lists],
-        ["shard", "known", "windows", "ids"],
+        [
+            pa.array(shards[cuts[:-1]], pa.int32()),
+            pa.array([known] * len(parts), pa.bool_()),
+            pa.array([_planes(np.diff(windows[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            pa.array([_planes(ids[part]) for part in parts], pa.binary()),
+        ],
+        ["shard", "known", "steps", "ids"],
     )
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterator[pa.RecordBatch]:
     """Each pack's windows by shard: the smallest id of each, and (known) those it already beats."""
     for batch in batches:
         for part in text_chunks(batch, "text"):
@@ -92,11 +107,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order, lowest = _first_places(windows, ids)
             windows, ids = windows[order], ids[order]
             fresh = np.r_[True, (np.diff(windows) != 0) | (np.diff(ids) != 0)][: len(windows)]
-            # The top bits are the shard, so the order by window is one by shard.
-            shards = (windows >> np.uint64(64 - SHARD_BITS)).astype(np.int32)
+            # Shards are equal ranges of the hash, so the order by window is one by shard.
+            shards = ((windows >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)).astype(np.int32)
             for known in (False, True):
                 chosen = fresh & ((ids > lowest) == known)
-                yield _packed(shards[chosen], known, windows[chosen].view(np.int64), ids[chosen])
+                yield _packed(shards[chosen], known, windows[chosen], ids[chosen])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +126,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = order[np.argsort(ids[order], kind="stable")]
         by_id = ids[order]
         cuts = np.r_[0, np.flatnonzero(np.diff(by_id)) + 1, len(by_id)] if len(by_id) else np.zeros(1, int)
-        found = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(windows[order]))
+        found = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(windows[order].view(np.int64)))
         return pa.RecordBatch.from_arrays([pa.array(by_id[cuts[:-1]]), found], ["doc_id", "windows"])
 
     shard, rows = None, []
@@ -121,7 +136,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield repeated(rows)
                 rows = []
             shard = now
-            rows.append((known, *(batch.column(c)[i].values.to_numpy() for c in ("windows", "ids"))))
+            steps, ids = (batch.column(c)[i].as_py() for c in ("steps", "ids"))
+            rows.append((known, np.cumsum(_numbers(steps, np.uint64)), _numbers(ids, np.int64)))
     if rows:
         yield repeated(rows)
 
@@ -158,8 +174,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text (words joined by a space) for every row."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    shard_count = SHARDS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packs = texts.where("doc_id is not null").mapInArrow(
-        _pack, "shard int, known boolean, windows array<long>, ids array<long>"
+        partial(_pack, shard_count=shard_count), "shard int, known boolean, steps binary, ids binary"
     )
     found = packs.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _compare, "doc_id long, windows array<long>"

@@ -24,7 +24,7 @@ IRREGULAR = f"[{WHITE_SPACE}][{WHITE_SPACE}]|\x01"
 MARK = "\x01"
 
 BYTES_AT_ONCE = 8 << 20
-PIECES_KEPT = 400_000
+PIECES_KEPT = 800_000
 
 
 def text_chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
