@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.operators import profile
-from reelmatch.sources.tables import SCHEMAS, read_table
+from reelmatch.sources.tables import SCHEMAS, read_table, table_path
 
 SCHEMA_TABLES = ("movies", "ratings", "title_requests", "movie_csv_lines", "shoppers")
 NULL_COUNT_TABLES = ("movies", "ratings", "title_requests", "shoppers")
@@ -26,7 +26,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Position, Spark type, non-null count and row count of every source column."""
-    return _union([profile.schema_profile(df, n) for n, df in _tables(spark, folder, SCHEMA_TABLES)])
+    # Read without the declared schemas: the profile shows what is stored.
+    stored = [(n, spark.read.parquet(table_path(folder, n))) for n in SCHEMA_TABLES]
+    return _union([profile.schema_profile(df, n) for n, df in stored])
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,11 +25,13 @@ MISSING_MARKERS = [
 
 CSV_SCHEMA = "movieId STRING, title STRING, genres STRING"
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_PLAIN = r'[^",]*'
+# Possessive quantifiers: a backtracking group would recurse once per
+# character and overflow the stack on long fields.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'[^",]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 # Any number of fields, each either fully quoted or free of quotes.
-_WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"
+_WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*+$"
 _ID = r"^-?[0-9]+$"
 
 

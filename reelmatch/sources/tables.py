@@ -66,6 +66,34 @@ def read_shoppers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shoppers")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder in order; none where it does not exist."""
+    found, files = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in files.listStatus(found)) if files.exists(found) else []
+
+
+def finished_write(spark: SparkSession, path: str) -> str | None:
+    """The first folder under ``path`` that a write has finished, by its success marker.
+
+    Writers that may be killed and run again write each attempt to a new
+    folder under ``path``; what an unfinished attempt left is never read.
+    """
+    for name in folder_names(spark, path):
+        if "_SUCCESS" in folder_names(spark, f"{path}/{name}"):
+            return f"{path}/{name}"
+    return None
+
+
 def stream_table(
     spark: SparkSession,
     path: str,
@@ -74,14 +102,13 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of parquet files.
 
-    ``path`` is either a folder of parquet files that all belong to the table,
-    or the folder that holds ``<name>.parquet``; in the latter case only that
-    file is picked up.
+    ``path`` is a folder of parquet files that all belong to the table, or one
+    parquet file, of which only that file is picked up.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(f"/{name}.parquet"):
-        folder = path.rstrip("/").rsplit("/", 1)[0]
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if not is_folder(spark, path):
+        folder, file = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)

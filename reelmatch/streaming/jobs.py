@@ -9,8 +9,11 @@ checkpoint folder, so a stopped job resumes where it left off:
 * ratings are validated per micro-batch and appended, minus the rows the
   table already holds, so a batch re-run after a failure adds nothing twice;
 * catalog rows are merged per micro-batch into a new snapshot of the
-  cleaned catalog (``v=N``), built from snapshot ``N-1``; a snapshot is
-  written once, and a re-run of batch N finds it in place.
+  cleaned catalog (``v=N``), built from snapshot ``N-1``; a re-run of batch N
+  finds a finished snapshot in place.
+
+Snapshots and recommendation lists are written to a new folder per attempt
+and used only when that write has finished.
 
 Nothing already stored is rewritten or removed.
 
@@ -20,16 +23,17 @@ and nothing is dropped for it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelmatch.operators import ratings as R
 from reelmatch.operators.clean import clean_catalog, drop_missing, drop_sentinel, keep_first
 from reelmatch.operators.features import with_vectors
 from reelmatch.plans.recommend import K, recommend_all_lists
 from reelmatch.session import fresh_path
-from reelmatch.sources.tables import read_movies, stream_table, table_path
+from reelmatch.sources.tables import finished_write, folder_names, read_movies, stream_table, table_path
 
 
 CLEAN_RATINGS_SCHEMA = (
@@ -37,6 +41,11 @@ CLEAN_RATINGS_SCHEMA = (
 )
 
 
+RECOMMENDATIONS_SCHEMA = (
+    "request_id BIGINT, rank INT, movie_id BIGINT, title STRING, genres STRING, score DOUBLE"
+)
+
+
 def _run(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -44,10 +53,9 @@ def _run(writer, checkpoint: str):
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The appended table at ``path``, or None while nothing has been written there."""
+    written = any(not name.startswith(("_", ".")) for name in folder_names(spark, path))
+    return spark.read.parquet(path) if written else None
 
 
 def serving_lists(catalog: DataFrame, k: int = K) -> DataFrame:
@@ -75,7 +83,7 @@ def serve_requests(
         "request_id", "rank", "movie_id", lists["title"].alias("title"), "genres", "score"
     )
     _run(out.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
-    return spark.read.parquet(out_path)
+    return spark.read.schema(RECOMMENDATIONS_SCHEMA).parquet(out_path)
 
 
 def request_stream_recommend(
@@ -92,8 +100,9 @@ def request_stream_recommend(
     ``out_root`` resumes from the checkpoint without loss or repeats.
     """
     root = out_root or fresh_path(spark, "request_stream_recommend")
-    lists_path = f"{root}/lists"
-    if _read_or_none(spark, lists_path) is None:
+    lists_path = finished_write(spark, f"{root}/lists")
+    if lists_path is None:
+        lists_path = f"{root}/lists/{uuid.uuid4().hex}"
         catalog = with_vectors(clean_catalog(read_movies(spark, folder)))
         serving_lists(catalog).write.parquet(lists_path)
     requests = stream_table(
@@ -161,25 +170,27 @@ def catalog_batch_writer(table_path_: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _read_or_none(spark, f"{table_path_}/v={batch_id}") is not None:
+        if finished_write(spark, f"{table_path_}/v={batch_id}"):
             return
         eligible = drop_sentinel(drop_missing(batch, ["title", "genres"])).select(
             "line_no", "movie_id", "title", "genres"
         )
         if batch_id > 0:
-            previous = _read_or_none(spark, f"{table_path_}/v={batch_id - 1}")
-            if previous is not None:
-                eligible = previous.unionByName(eligible)
-        keep_first(eligible, "title").write.parquet(f"{table_path_}/v={batch_id}")
+            previous = finished_write(spark, f"{table_path_}/v={batch_id - 1}")
+            if previous:
+                eligible = spark.read.parquet(previous).unionByName(eligible)
+        keep_first(eligible, "title").write.parquet(f"{table_path_}/v={batch_id}/{uuid.uuid4().hex}")
 
     return write_batch
 
 
-def current_catalog(spark: SparkSession, table_path_: str) -> DataFrame:
-    """The latest snapshot of a streamed catalog table."""
-    snapshots = spark.read.parquet(table_path_)
-    version = snapshots.agg(F.max("v")).first()[0]
-    return snapshots.where(F.col("v") == version).drop("v")
+def current_catalog(spark: SparkSession, table_path_: str) -> DataFrame | None:
+    """The latest finished snapshot of a streamed catalog table, or None."""
+    versions = [int(name[2:]) for name in folder_names(spark, table_path_) if name.startswith("v=")]
+    for version in sorted(versions, reverse=True):
+        if snapshot := finished_write(spark, f"{table_path_}/v={version}"):
+            return spark.read.parquet(snapshot)
+    return None
 
 
 def catalog_stream_prepare(
@@ -194,6 +205,5 @@ def catalog_stream_prepare(
     table = f"{root}/catalog"
     rows = stream_table(spark, source or table_path(folder, "movies"), "movies", max_files_per_trigger)
     _run(rows.writeStream.foreachBatch(catalog_batch_writer(table)), f"{root}/_checkpoint")
-    if _read_or_none(spark, table) is None:
-        return keep_first(read_movies(spark, folder).limit(0), "title")
-    return current_catalog(spark, table)
+    current = current_catalog(spark, table)
+    return keep_first(read_movies(spark, folder).limit(0), "title") if current is None else current
