@@ -31,8 +31,9 @@ from reelmatch.llm.pieces import text_chunks
 from reelmatch.llm.tables import read_corpus_table, ship_package
 
 WINDOW_WORDS = 13
-# A task handles its shards one after the other and holds one at a time.
-SHARDS_PER_TASK = 4
+# A task handles its shards one after the other; one shard's windows must fit
+# in its memory, about 20 bytes for each word of the corpus divided by SHARDS.
+SHARDS = 256
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,13 +171,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text (words joined by a space) for every row."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shard_count = SHARDS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packs = texts.where("doc_id is not null").mapInArrow(
-        partial(_pack, shard_count=shard_count), "shard int, known boolean, steps binary, ids binary"
+        partial(_pack, shard_count=shards), "shard int, known boolean, steps binary, ids binary"
     )
     found = packs.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _compare, "doc_id long, windows array<long>"

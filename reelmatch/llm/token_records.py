@@ -22,17 +22,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from reelmatch.llm.bpe import SPLIT
 from reelmatch.llm.pieces import PieceEncoder, text_chunks
 from reelmatch.llm.tables import read_corpus_table, ship_package
 from reelmatch.session import fresh_path
 
 END_ID = 0
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("offset", "<u8"), ("tokens", "<u8")])
+# Byte-level vocabularies write printable bytes as themselves and the others,
+# in order, as the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - PRINTABLE))}
 FILE_SCHEMA = "path string, id_bytes int, records long, tokens long"
 
 
@@ -68,8 +74,17 @@ def _worker_encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
+    # The model is asked for each distinct word.  A whole encoding also works
+    # out offsets, which take most of its time and are not needed here.
+    split, tokenize = regex.compile(SPLIT), tokenizer.model.tokenize
+
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+        found = [split.findall(piece) for piece in pieces]
+        ids = {
+            word: [token.id for token in tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+            for word in {word for each in found for word in each}
+        }
+        return [[i for word in each for i in ids[word]] for each in found]
 
     return PieceEncoder(encode)
 
