@@ -53,6 +53,11 @@ class MergeReplay:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
+        # The rank that two neighbouring bytes merge into, or EDGE.
+        self.byte_pairs = np.full((256, 256), EDGE, np.int64)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.byte_pairs[token[0], token[1]] = rank
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, special tokens not recognised."""
@@ -73,11 +78,7 @@ class MergeReplay:
         after = list(range(1, len(tokens) + 1))
         before = list(range(-1, len(tokens) - 1))
         merged = self.merged
-        index: dict[int, list[int]] = defaultdict(list)
-        for position, pair in enumerate(zip(tokens, tokens[1:], strict=False)):
-            rank = merged.get(pair)
-            if rank is not None:
-                index[rank].append(position)
+        index = self.index_bytes(joined, ends)
         queue = list(index)
         heapq.heapify(queue)
         out_of_order = []
@@ -90,25 +91,36 @@ class MergeReplay:
                 tokens[left], tokens[right] = rank, GONE
                 after[left] = following = after[right]
                 before[following] = left
-                for first in (before[left], left):
-                    if first < 0:
+                for first, second in ((before[left], left), (left, following)):
+                    if tokens[first] < 0 or tokens[second] < 0:
                         continue
-                    new = merged.get((tokens[first], tokens[after[first]]))
+                    new = merged.get((tokens[first], tokens[second]))
                     if new is not None:
                         if new not in index:
                             heapq.heappush(queue, new)
                         index[new].append(first)
                         if new <= rank:
                             out_of_order.append(first)
-        result, start = [], 0
-        for end in ends.tolist():
-            result.append([token for token in tokens[start:end] if token != GONE])
-            start = end + 1
+        left_over = np.array(tokens)
+        bounds = np.cumsum(left_over >= 0)[ends].tolist()
+        left_over = left_over[left_over >= 0].tolist()
+        result = [left_over[start:end] for start, end in zip([0, *bounds], bounds, strict=False)]
         # A merge may open one of lower rank in its word; those words are encoded on their own.
         for word in set(np.searchsorted(ends, out_of_order).tolist()):
             result[word] = self.encode_alone(words[word])
         return result
 
+    def index_bytes(self, joined: np.ndarray, ends: np.ndarray) -> dict[int, list[int]]:
+        """Positions of neighbouring bytes that can merge, by the rank they merge into."""
+        ranks = self.byte_pairs[joined[:-1], joined[1:]]
+        ranks[ends[:-1]] = EDGE
+        ranks[ends - 1] = EDGE
+        positions = np.flatnonzero(ranks != EDGE)
+        positions = positions[np.argsort(ranks[positions], kind="stable")]
+        found, starts = np.unique(ranks[positions], return_index=True)
+        parts = np.split(positions, starts[1:])
+        return defaultdict(list, {rank: part.tolist() for rank, part in zip(found.tolist(), parts, strict=False)})
+
     def encode_alone(self, word: bytes) -> list[int]:
         """Token ids of one word: its lowest-ranked pair is merged until none is left."""
         tokens = [self.ranks[word[i : i + 1]] for i in range(len(word))]
