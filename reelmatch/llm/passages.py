@@ -3,12 +3,21 @@
 A window is ``WINDOW_WORDS`` consecutive words.  A word goes if a window that
 covers it also occurs in a document with a smaller doc_id.
 
-Windows are compared by 64-bit hashes.  Each task packs the windows of a few
-megabytes of text by shard, a fixed part of the hash space, and keeps only
-the smallest doc_id per window: a passage that a third of all documents share
-reaches its shard once per pack, not once per document.  Shards return, per
-document, the windows that an earlier document has; the texts are then
-joined with these and cut.
+The work is done by suffix automata over reference passages, through which
+documents are streamed in ascending doc_id order.  For every word of a
+document an automaton gives the length of the longest passage ending there
+that an earlier document has (the matching statistics); spans of
+``WINDOW_WORDS`` or more are removed.
+
+No automaton has to meet every document.  The anchor of a window is the run
+of ``ANCHOR_WORDS`` words in it with the smallest hash, so equal windows have
+equal anchors.  First, the anchors that two or more documents have are found.
+Then the passages around these, and no others, are sent to the reference
+shard of their anchor.  Words are compared as text; hashes only choose where.
+
+Hot passages do not gather in one task.  Of the documents with the same
+passage in a few megabytes of text, only the first one's goes to its shard;
+the others are known to repeat it.
 
 A null or empty text has no words.  Rows without a doc_id neither lose words
 nor make others lose any; rows with the same doc_id do not affect each other.
@@ -16,7 +25,6 @@ nor make others lose any; rows with the same doc_id do not affect each other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,17 +32,86 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmatch.llm.pieces import text_chunks
+from reelmatch.llm.pieces import ragged, text_chunks
 from reelmatch.llm.tables import read_corpus_table, ship_package
 
 WINDOW_WORDS = 13
-# A task handles its shards one after the other; one shard's windows must fit
-# in its memory, about 20 bytes for each word of the corpus divided by SHARDS.
+ANCHOR_WORDS = 5
+# A task handles its anchor shards one after the other; one shard's anchors must
+# fit in its memory, about 4 bytes for each word of the corpus divided by SHARDS.
 SHARDS = 256
+# An automaton that has more states is dropped when the next anchor begins.
+STATES = 200_000
+ROWS_AT_ONCE = 20_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+PASSAGES = "place long, doc_id long, starts array<int>, size int, passage string"
+SPANS = "doc_id long, begins array<int>, ends array<int>"
+
+
+class SuffixAutomaton:
+    """All runs of words in the passages added."""
+
+    def __init__(self):
+        self.following: list[dict[str, int]] = [{}]
+        self.shorter = [-1]
+        self.length = [0]
+
+    def __len__(self) -> int:
+        return len(self.length)
+
+    def add(self, words: list[str]) -> None:
+        state = 0
+        for word in words:
+            state = self._extend(state, word)
+
+    def matches(self, words: list[str]) -> list[int]:
+        """For each word, the length of the longest run ending there that an added passage has."""
+        following, shorter, lengths = self.following, self.shorter, self.length
+        state = length = 0
+        found = []
+        for word in words:
+            while state and word not in following[state]:
+                state = shorter[state]
+                length = lengths[state]
+            if word in following[state]:
+                state = following[state][word]
+                length += 1
+            found.append(length)
+        return found
+
+    def _state(self, following: dict[str, int], shorter: int, length: int) -> int:
+        self.following.append(following)
+        self.shorter.append(shorter)
+        self.length.append(length)
+        return len(self.length) - 1
+
+    def _extend(self, state: int, word: str) -> int:
+        if word in self.following[state]:
+            return self._exact(state, word)
+        new = self._state({}, 0, self.length[state] + 1)
+        while state >= 0 and word not in self.following[state]:
+            self.following[state][word] = new
+            state = self.shorter[state]
+        if state >= 0:
+            self.shorter[new] = self._exact(state, word)
+        return new
+
+    def _exact(self, state: int, word: str) -> int:
+        """The state for the longest run of ``state`` plus ``word``, split off if it is shared with longer runs."""
+        target = self.following[state][word]
+        length = self.length[state] + 1
+        if self.length[target] == length:
+            return target
+        split = self._state(dict(self.following[target]), self.shorter[target], length)
+        self.shorter[target] = split
+        while state >= 0 and self.following[state].get(word) == target:
+            self.following[state][word] = split
+            state = self.shorter[state]
+        return split
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -47,30 +124,38 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pc.not_equal(words, "")), np.r_[0, np.cumsum(counts)]
 
 
-def window_hashes(words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where in ``words`` a window of one text starts, and the window's hash."""
-    coded = words.dictionary_encode()
-    distinct = [xxhash.xxh64_intdigest(word.as_buffer()) for word in coded.dictionary]
-    hashes = np.array(distinct, np.uint64)[coded.indices.to_numpy(zero_copy_only=False)]
-    count = len(hashes) - WINDOW_WORDS + 1
+def window_anchors(words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``words`` a window of one text starts, and the hash of the window's anchor."""
+    count = len(words) - WINDOW_WORDS + 1
     if count <= 0:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for place in range(WINDOW_WORDS):
-        total = total * MULTIPLIER + hashes[place : place + count]
-    total ^= total >> np.uint64(32)
-    total *= MULTIPLIER
-    total ^= total >> np.uint64(29)
+    coded = words.dictionary_encode()
+    distinct = [xxhash.xxh64_intdigest(word) for word in coded.dictionary.cast(pa.binary()).to_pylist()]
+    hashes = np.array(distinct, np.uint64)[coded.indices.to_numpy(zero_copy_only=False)]
+    runs = np.zeros(len(words) - ANCHOR_WORDS + 1, np.uint64)
+    for place in range(ANCHOR_WORDS):
+        runs = runs * MULTIPLIER + hashes[place : place + len(runs)]
+    runs ^= runs >> np.uint64(32)
+    runs *= MULTIPLIER
+    runs ^= runs >> np.uint64(29)
+    anchors = runs[:count].copy()
+    for place in range(1, WINDOW_WORDS - ANCHOR_WORDS + 1):
+        np.minimum(anchors, runs[place : place + count], out=anchors)
     ends = np.repeat(bounds[1:], np.diff(bounds))[:count]
     starts = np.flatnonzero(np.arange(count) + WINDOW_WORDS <= ends)
-    return starts, total[starts]
+    # The smallest of several hashes is a small number; mixing spreads them evenly again.
+    anchors = anchors[starts] * MULTIPLIER
+    return starts, anchors ^ (anchors >> np.uint64(32))
 
 
-def _first_places(windows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by window and id, and the smallest id of each row's window in that order."""
-    order = np.lexsort((ids, windows))
-    new = np.r_[True, np.diff(windows[order]) != 0] if len(order) else np.empty(0, bool)
-    return order, ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+def _group_starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins in columns sorted together."""
+    count = len(sorted_columns[0])
+    new = np.zeros(count, bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -82,81 +167,174 @@ def _numbers(planes: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _packed(shards: np.ndarray, known: bool, windows: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per shard: the steps between its sorted windows, and the windows' ids."""
-    cuts = np.r_[0, np.flatnonzero(np.diff(shards)) + 1, len(shards)] if len(shards) else np.zeros(1, int)
-    parts = [slice(*bounds) for bounds in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(shards[cuts[:-1]], pa.int32()),
-            pa.array([known] * len(parts), pa.bool_()),
-            pa.array([_planes(np.diff(windows[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
-            pa.array([_planes(ids[part]) for part in parts], pa.binary()),
-        ],
-        ["shard", "known", "steps", "ids"],
-    )
+def _shared(anchors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs sorted by anchor and id: is the anchor in several documents, and is this its first row?"""
+    begins = _group_starts(anchors)
+    sizes = np.diff(np.r_[begins, len(anchors)])
+    first = np.zeros(len(anchors), bool)
+    first[begins] = True
+    return np.repeat(ids[begins] != ids[begins + sizes - 1], sizes), first
+
 
+def _pack_anchors(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of a few megabytes of text by shard, a fixed part of the hash space.
 
-def _pack(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterator[pa.RecordBatch]:
-    """Each pack's windows by shard: the smallest id of each, and (known) those it already beats."""
+    Of an anchor in several of these documents only the first row goes to its
+    shard.  All of its rows are marked as shared, and may go to any shard.
+    """
+    turn = TaskContext.get().partitionId()
     for batch in batches:
         for part in text_chunks(batch, "text"):
             words, bounds = split_words(part.column("text"))
-            starts, windows = window_hashes(words, bounds)
-            owners = np.searchsorted(bounds, starts, side="right") - 1
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)[owners]
-            order, lowest = _first_places(windows, ids)
-            windows, ids = windows[order], ids[order]
-            fresh = np.r_[True, (np.diff(windows) != 0) | (np.diff(ids) != 0)][: len(windows)]
-            # Shards are equal ranges of the hash, so the order by window is one by shard.
-            shards = ((windows >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)).astype(np.int32)
-            for known in (False, True):
-                chosen = fresh & ((ids > lowest) == known)
-                yield _packed(shards[chosen], known, windows[chosen], ids[chosen])
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each shard in turn, the windows that a smaller id has, as rows (doc_id, windows)."""
-
-    def repeated(rows: list[tuple]) -> pa.RecordBatch:
-        known = np.concatenate([np.full(len(windows), known) for known, windows, _ in rows])
-        windows = np.concatenate([windows for _, windows, _ in rows])
+            starts, anchors = window_anchors(words, bounds)
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)[np.searchsorted(bounds, starts, side="right") - 1]
+            order = np.lexsort((ids, anchors))
+            order = order[_group_starts(anchors[order], ids[order])]
+            anchors, ids = anchors[order], ids[order]
+            shared, first = _shared(anchors, ids)
+            shards = ((anchors >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)).astype(np.int32)
+            turn += 1
+            for chosen, mark in ((first, False), (shared, True)):
+                cuts = np.r_[_group_starts(shards[chosen]), chosen.sum()]
+                parts = [slice(*cut) for cut in zip(cuts[:-1], cuts[1:], strict=True)]
+                places = (shards[chosen][cuts[:-1]] + turn * mark) % shard_count
+                rows = [
+                    pa.array(places.astype(np.int32)),
+                    pa.array([mark] * len(parts), pa.bool_()),
+                    pa.array([_planes(np.diff(anchors[chosen][cut], prepend=np.uint64(0))) for cut in parts], pa.binary()),
+                    pa.array([_planes(ids[chosen][cut]) for cut in parts], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(rows, ["shard", "shared", "steps", "ids"])
+
+
+def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shard in turn, the anchors that several documents have, as rows (doc_id, anchors)."""
+
+    def by_document(rows: list[tuple]) -> pa.RecordBatch:
+        marks = np.concatenate([np.full(len(anchors), mark) for mark, anchors, _ in rows])
+        anchors = np.concatenate([anchors for _, anchors, _ in rows])
         ids = np.concatenate([ids for _, _, ids in rows])
-        order, lowest = _first_places(windows, ids)
-        order = order[known[order] | (ids[order] > lowest)]
+        order = np.lexsort((ids, anchors))
+        order = order[marks[order] | _shared(anchors[order], ids[order])[0]]
         order = order[np.argsort(ids[order], kind="stable")]
-        by_id = ids[order]
-        cuts = np.r_[0, np.flatnonzero(np.diff(by_id)) + 1, len(by_id)] if len(by_id) else np.zeros(1, int)
-        found = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(windows[order].view(np.int64)))
-        return pa.RecordBatch.from_arrays([pa.array(by_id[cuts[:-1]]), found], ["doc_id", "windows"])
+        cuts = _group_starts(ids[order])
+        offsets = pa.array(np.r_[cuts, len(order)], pa.int32())
+        found = pa.ListArray.from_arrays(offsets, pa.array(anchors[order].view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[order][cuts]), found], ["doc_id", "anchors"])
 
-    shard, rows = None, []
+    now, rows = None, []
     for batch in batches:
-        for i, (now, known) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("known").to_pylist(), strict=True)):
-            if now != shard and rows:
-                yield repeated(rows)
+        for shard, mark, steps, ids in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if shard != now and rows:
+                yield by_document(rows)
                 rows = []
-            shard = now
-            steps, ids = (batch.column(c)[i].as_py() for c in ("steps", "ids"))
-            rows.append((known, np.cumsum(_numbers(steps, np.uint64)), _numbers(ids, np.int64)))
+            now = shard
+            rows.append((mark, np.cumsum(_numbers(steps, np.uint64)), _numbers(ids, np.int64)))
     if rows:
-        yield repeated(rows)
+        yield by_document(rows)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages around shared anchors: runs of windows with the same anchor.
+
+    One row per passage and document, with all places where it starts there.
+    ``passage`` is null where an earlier document of the same few megabytes has it.
+    """
+    for batch in batches:
+        for part in text_chunks(batch.filter(pc.is_valid(batch.column("anchors"))), "text"):
+            words, bounds = split_words(part.column("text"))
+            starts, anchors = window_anchors(words, bounds)
+            edges = np.searchsorted(starts, bounds)
+            chosen = np.zeros(len(starts), bool)
+            for row, listed in enumerate(part.column("anchors")):
+                own = slice(edges[row], edges[row + 1])
+                chosen[own] = np.isin(anchors[own], listed.values.to_numpy().view(np.uint64))
+            rows = np.searchsorted(bounds, starts, side="right") - 1
+            starts, anchors, rows = starts[chosen], anchors[chosen], rows[chosen]
+            if not len(starts):
+                continue
+            begins = _group_starts(anchors, rows, starts - np.arange(len(starts)))
+            sizes = np.diff(np.r_[begins, len(starts)]) + WINDOW_WORDS - 1
+            starts, anchors, rows = starts[begins], anchors[begins], rows[begins]
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), words.take(pa.array(ragged(starts, sizes)))
+            )
+            coded = pc.binary_join(lists, " ").dictionary_encode()
+            codes = coded.indices.to_numpy(zero_copy_only=False)
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)[rows]
+            order = np.lexsort((ids, codes))
+            groups = _group_starts(codes[order], ids[order])
+            head = order[groups]
+            known = np.ones(len(groups), bool)
+            known[_group_starts(codes[head])] = False
+            places = pa.array((starts - bounds[rows])[order], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.where(known, ids[head], anchors[head].view(np.int64))),
+                    pa.array(ids[head]),
+                    pa.ListArray.from_arrays(pa.array(np.r_[groups, len(order)], pa.int32()), places),
+                    pa.array(sizes[head], pa.int32()),
+                    coded.dictionary.take(pa.array(codes[head], mask=known)),
+                ],
+                ["place", "doc_id", "starts", "size", "passage"],
+            )
+
+
+def spans(matches: list[int]) -> list[tuple[int, int]]:
+    """Maximal runs of words under matches of WINDOW_WORDS or more, as (begin, end)."""
+    found = []
+    for end, matched in enumerate(matches, 1):
+        if matched >= WINDOW_WORDS:
+            begin = end - matched
+            while found and found[-1][1] >= begin:
+                begin = min(begin, found.pop()[0])
+            found.append((begin, end))
+    return found
+
+
+def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream passages, sorted by anchor and doc_id, through automata of the earlier ones.
+
+    Passages with different anchors have no window in common, so an automaton
+    may hold many anchors.  A document's passages are added after its last one.
+    """
+    automaton, current, own = SuffixAutomaton(), (None, None), []
+    names = ["doc_id", "begins", "ends"]
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            found = [], [], []
+            for place, doc_id, starts, size, passage in zip(
+                *(column.to_pylist() for column in batch.slice(first, ROWS_AT_ONCE).columns), strict=True
+            ):
+                if passage is None:
+                    repeated = [(0, size)]
+                else:
+                    if (place, doc_id) != current:
+                        for words in own:
+                            automaton.add(words)
+                        if place != current[0] and len(automaton) > STATES:
+                            automaton = SuffixAutomaton()
+                        current, own = (place, doc_id), []
+                    own.append(passage.split(" "))
+                    repeated = spans(automaton.matches(own[-1]))
+                if repeated:
+                    found[0].append(doc_id)
+                    found[1].append([start + begin for start in starts for begin, _ in repeated])
+                    found[2].append([start + end for start in starts for _, end in repeated])
+            kinds = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(found, kinds, strict=True)], names)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the words under each text's repeated windows."""
+    """Remove the words in each text's repeated spans."""
     for batch in batches:
         for part in text_chunks(batch, "text"):
             words, bounds = split_words(part.column("text"))
-            starts, windows = window_hashes(words, bounds)
-            edges = np.searchsorted(starts, bounds)
             change = np.zeros(len(words) + 1, np.int64)
-            for row, listed in enumerate(part.column("repeated")):
-                if listed.is_valid:
-                    own = slice(edges[row], edges[row + 1])
-                    gone = starts[own][np.isin(windows[own], listed.values.to_numpy().view(np.uint64))]
-                    np.add.at(change, gone, 1)
-                    np.add.at(change, gone + WINDOW_WORDS, -1)
+            for name, step in (("begins", 1), ("ends", -1)):
+                lists = part.column(name)
+                sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+                np.add.at(change, lists.flatten().to_numpy() + np.repeat(bounds[:-1], sizes), step)
             kept = np.cumsum(change[:-1]) == 0
             kept_bounds = np.r_[0, np.cumsum(kept)][bounds]
             lists = pa.ListArray.from_arrays(pa.array(kept_bounds, pa.int32()), words.filter(pa.array(kept)))
@@ -175,19 +353,30 @@ def remove_repeated_passages(docs: DataFrame, shards: int = SHARDS) -> DataFrame
     """doc_id, n_words, n_removed and kept_text (words joined by a space) for every row."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    packs = texts.where("doc_id is not null").mapInArrow(
-        partial(_pack, shard_count=shards), "shard int, known boolean, steps binary, ids binary"
-    )
-    found = packs.repartition("shard").sortWithinPartitions("shard").mapInArrow(
-        _compare, "doc_id long, windows array<long>"
+
+    def with_lists(rows: DataFrame, *names: str) -> DataFrame:
+        """``texts`` with the lists of all ``rows`` of the document; both calls share one shuffle of the texts."""
+        lists = rows.groupBy(F.col("doc_id").alias("of_doc")).agg(
+            *(F.flatten(F.collect_list(name)).alias(name) for name in names)
+        )
+        return texts.join(lists, F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", *names)
+
+    anchors = (
+        texts.where("doc_id is not null")
+        .mapInArrow(partial(_pack_anchors, shard_count=shards), "shard int, shared boolean, steps binary, ids binary")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_shared_anchors, "doc_id long, anchors array<long>")
     )
-    repeated = found.groupBy(F.col("doc_id").alias("of_doc")).agg(
-        F.flatten(F.collect_list("windows")).alias("repeated")
+    repeated = (
+        with_lists(anchors, "anchors")
+        .mapInArrow(_passages, PASSAGES)
+        .repartition("place")
+        .sortWithinPartitions("place", "doc_id")
+        .mapInArrow(_match, SPANS)
     )
-    return (
-        texts.join(repeated, F.col("doc_id") == F.col("of_doc"), "left")
-        .select("doc_id", "text", "repeated")
-        .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return with_lists(repeated, "begins", "ends").mapInArrow(
+        _cut, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
 

@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -225,6 +226,43 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert found[i][1:] == (len(own), len(gone), kept)
 
 
+def test_matching_statistics_equal_brute_force():
+    rng = random.Random(3)
+    for _ in range(50):
+        added = [rng.choices("abc", k=rng.randint(1, 30)) for _ in range(4)]
+        automaton = passages.SuffixAutomaton()
+        for words in added:
+            automaton.add(words)
+        query = rng.choices("abcd", k=40)
+        runs = {tuple(words[i:j]) for words in added for i in range(len(words)) for j in range(i, len(words) + 1)}
+        longest = [max(k for k in range(end + 1) if tuple(query[end - k : end]) in runs) for end in range(1, 41)]
+        assert automaton.matches(query) == longest
+
+
+def test_passages_shared_in_part_and_repeated_within_a_document(spark):
+    """Made-up texts: long runs of one word, and one passage in most documents."""
+    line = " ".join(WORDS)
+    texts = [f"{i} {line} {i} {line} {i}" for i in range(60)]
+    texts += ["go " * 3_000 + "stop " + "go " * 3_000, "go " * 14, " ".join(WORDS[1:14]), " ".join(WORDS[1:13])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    removed = {i: row.n_removed for i, row in by_id(passages.remove_repeated_passages(rows, shards=3)).items()}
+    assert removed == {0: 0} | dict.fromkeys(range(1, 60), 2 * len(WORDS)) | {60: 0, 61: 14, 62: 13, 63: 0}
+
+
+def test_small_automata_find_the_same_spans(monkeypatch):
+    rng = random.Random(4)
+    rows = [
+        {"place": place, "doc_id": i, "starts": [i], "size": 30, "passage": f"{place} " * 14 + " ".join(rng.choices("ab", k=16))}
+        for place in range(20)
+        for i in range(5)
+    ]
+    batch = pa.RecordBatch.from_pylist(rows)
+    whole = [found.to_pylist() for found in passages._match(iter([batch]))]
+    monkeypatch.setattr(passages, "STATES", 5)
+    assert whole == [found.to_pylist() for found in passages._match(iter([batch]))]
+    assert len(whole[0]) == 80
+
+
 def test_repeated_passages_of_odd_ids(odd_ids, empty):
     rows = passages.remove_repeated_passages(odd_ids)
     assert rows.count() == 6
