@@ -250,9 +250,10 @@ def test_passages_shared_in_part_and_repeated_within_a_document(spark):
 
 
 def test_small_automata_find_the_same_spans(monkeypatch):
+    # Passages with different places may share no 13 words, so their letters differ.
     rng = random.Random(4)
     rows = [
-        {"place": place, "doc_id": i, "starts": [i], "size": 30, "passage": f"{place} " * 14 + " ".join(rng.choices("ab", k=16))}
+        {"place": place, "doc_id": i, "starts": [i], "size": 30, "passage": f"{place} " * 14 + " ".join(rng.choices([f"a{place}", f"b{place}"], k=16))}
         for place in range(20)
         for i in range(5)
     ]
