@@ -296,9 +296,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream passages, sorted by anchor and doc_id, through automata of the earlier ones.
 
     Passages with different anchors have no window in common, so an automaton
-    may hold many anchors.  A document's passages are added after its last one.
+    may hold many anchors.  A document's passages are added when the next
+    document of the anchor comes; until then there is nothing to match.
     """
-    automaton, current, own = SuffixAutomaton(), (None, None), []
+    automaton, anchor, last, own, added = SuffixAutomaton(), None, None, [], False
     names = ["doc_id", "begins", "ends"]
     for batch in batches:
         for first in range(0, len(batch), ROWS_AT_ONCE):
@@ -309,14 +310,17 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if passage is None:
                     repeated = [(0, size)]
                 else:
-                    if (place, doc_id) != current:
+                    if place != anchor:
+                        if len(automaton) > STATES:
+                            automaton = SuffixAutomaton()
+                        own, added = [], False
+                    elif doc_id != last:
                         for words in own:
                             automaton.add(words)
-                        if place != current[0] and len(automaton) > STATES:
-                            automaton = SuffixAutomaton()
-                        current, own = (place, doc_id), []
+                        own, added = [], True
+                    anchor, last = place, doc_id
                     own.append(passage.split(" "))
-                    repeated = spans(automaton.matches(own[-1]))
+                    repeated = spans(automaton.matches(own[-1])) if added else []
                 if repeated:
                     found[0].append(doc_id)
                     found[1].append([start + begin for start in starts for begin, _ in repeated])
