@@ -12,7 +12,10 @@ UTF-8 bytes with A-Z lower-cased.
    byte by a shared coin for that step and byte.  Strings at a small edit
    distance give outputs at a small Hamming distance.  Windows whose output
    agrees with the item's on all sampled positions of any table are kept; the
-   number of tables follows from ``RECALL``.
+   number of tables follows from ``RECALL``.  Over long strings the walks drift
+   apart, so an item is compared in sections of ``SECTION_BYTES`` at most, each
+   placed by an unchanged piece in it.  In any match, some section has fewer
+   edits than pieces, which is at most the share allowed for the item.
 3. The exact edit distance decides.
 
 Items are compared in blocks of ``BLOCK_ITEMS``, each against all documents.
@@ -37,7 +40,8 @@ MAX_EDIT_SHARE = 0.1
 BLOCK_ITEMS = 10_000
 UNCHANGED = 3
 RECALL = 0.99
-# Share of embedded positions at which strings at the largest distance still agree.
+SECTION_BYTES = 250
+# Share of embedded positions at which sections at the largest distance still agree.
 LEAST_AGREEMENT = 0.4
 SAMPLED = 5
 WALKS = 4
@@ -74,24 +78,31 @@ class ItemFinder:
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = items
         self.pieces = ahocorasick.Automaton()
+        self.sections: list[tuple[int, int]] = []  # start in the item, length
         places = defaultdict(list)
+        embedded = []
         for number, (_, item) in enumerate(items):
             count = self.allowed(item) + self.unchanged(item)
             cuts = [len(item) * i // count for i in range(count + 1)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                places[item[start:end].decode("latin-1")].append((number, end))
+            sections = math.ceil(len(item) / SECTION_BYTES)
+            firsts = [count * i // sections for i in range(sections + 1)]
+            for first, last in zip(firsts, firsts[1:], strict=False):
+                for start, end in zip(cuts[first:last], cuts[first + 1 : last + 1], strict=True):
+                    places[item[start:end].decode("latin-1")].append((number, end, len(self.sections)))
+                self.sections.append((cuts[first], cuts[last] - cuts[first]))
+                embedded.append(item[cuts[first] : cuts[last]])
         for piece, found in places.items():
             self.pieces.add_word(piece, found)
         self.pieces.make_automaton()
 
         tables = math.ceil(math.log(1 - RECALL) / math.log(1 - LEAST_AGREEMENT**SAMPLED) / WALKS)
         random = np.random.default_rng(SEED)
-        longest = max(len(item) for _, item in items)
+        longest = max(map(len, embedded))
         self.coins = random.integers(0, 2, (WALKS, 2 * longest, 257), dtype=np.int64)
         self.coins[:, :, 256] = 0  # the end is never left
         self.sampled = random.random((WALKS, tables, SAMPLED))
-        lengths = np.array([len(item) for _, item in items])
-        self.embedded = [self.embed([item for _, item in items], walk) for walk in range(WALKS)]
+        lengths = np.array([len(section) for section in embedded])
+        self.embedded = [self.embed(embedded, walk) for walk in range(WALKS)]
         # A walk over a string takes about two steps a byte.
         self.positions = [(s[None] * 2 * lengths[:, None, None]).astype(np.int64) for s in self.sampled]
 
@@ -120,33 +131,36 @@ class ItemFinder:
         return output
 
     def similar(self, windows: list[bytes], numbers: np.ndarray) -> np.ndarray:
-        """Whether each window shares a table entry with the item of that number."""
+        """Whether each window shares a table entry with the section of that number."""
         found = np.zeros(len(windows), bool)
         for walk in range(WALKS):
             left = np.flatnonzero(~found)
             if len(left):
                 output = self.embed([windows[i] for i in left], walk)
                 positions = self.positions[walk][numbers[left]]
-                # The last row holds end marks, for windows shorter than their item.
+                # The last row holds end marks, for windows shorter than their section.
                 own = output[np.minimum(positions, len(output) - 1), np.arange(len(left))[:, None, None]]
                 same = own == self.embedded[walk][positions, numbers[left][:, None, None]]
                 found[left] = same.all(axis=2).any(axis=1)
         return found
 
-    def windows(self, text: bytes) -> set[tuple[int, int]]:
-        """(item number, start) of the windows that hold enough unchanged pieces."""
+    def windows(self, text: bytes) -> set[tuple[int, int, int]]:
+        """(item number, start, section) of the windows that hold enough unchanged pieces."""
         starts = defaultdict(list)
         for last, found in self.pieces.iter(text.decode("latin-1")):
-            for number, end in found:
-                starts[number].append(last + 1 - end)
+            for number, end, section in found:
+                starts[number].append((last + 1 - end, section))
         windows = set()
         for number, found in starts.items():
             item = self.items[number][1]
-            more = self.unchanged(item) - 1
+            count = self.unchanged(item)
+            # One start is enough where all pieces are in the same section.
+            used = count if len(item) > SECTION_BYTES else 1
             found.sort()
-            # Edits before a piece move it, by no more than there are edits.
-            near = zip(found, found[more:], strict=False)
-            windows.update((number, low) for low, high in near if high - low <= self.allowed(item))
+            for i in range(len(found) - count + 1):
+                # Edits before a piece move it, by no more than there are edits.
+                if found[i + count - 1][0] - found[i][0] <= self.allowed(item):
+                    windows.update((number, *place) for place in found[i : i + used])
         return windows
 
     def find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
@@ -155,36 +169,45 @@ class ItemFinder:
         for row, text in enumerate(texts):
             exact = set()
             near = []
-            for number, start in self.windows(text):
+            for number, start, section in self.windows(text):
                 item = self.items[number][1]
                 if start >= 0 and text.startswith(item, start):
                     exact.add(number)
                 else:
-                    near.append((row, number, start))
+                    near.append((row, number, start, section))
             yield from ((row, self.items[number][0], 0) for number in exact)
             waiting += (window for window in near if window[1] not in exact)
             if len(waiting) >= WINDOWS_AT_ONCE or row == len(texts) - 1:
                 yield from self._verified(texts, waiting)
                 waiting = []
 
-    def _verified(self, texts: list[bytes], waiting: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-        best: dict[tuple[int, int], int] = {}
-        waiting.sort(key=lambda window: len(self.items[window[1]][1]))
+    def _verified(self, texts: list[bytes], waiting: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        similar: dict[tuple[int, int], set[int]] = defaultdict(set)
+        waiting.sort(key=lambda window: self.sections[window[3]][1])
         for first in range(0, len(waiting), WINDOWS_AT_ONCE):
             part = waiting[first : first + WINDOWS_AT_ONCE]
-            windows = [
-                texts[row][max(0, start) : max(0, start + len(self.items[number][1]))]
-                for row, number, start in part
-            ]
-            similar = self.similar(windows, np.array([number for _, number, _ in part]))
-            for i in np.flatnonzero(similar):
-                row, number, start = part[i]
-                item = self.items[number][1]
-                most = self.allowed(item)
-                edits = edits_within(item, texts[row][max(0, start - most) : start + len(item) + most])
-                if edits <= most:
-                    best[row, number] = min(edits, best.get((row, number), edits))
-        yield from ((row, self.items[number][0], edits) for (row, number), edits in best.items())
+            windows = []
+            for row, _, start, section in part:
+                skipped, length = self.sections[section]
+                windows.append(texts[row][max(0, start + skipped) : max(0, start + skipped + length)])
+            for i in np.flatnonzero(self.similar(windows, np.array([section for *_, section in part]))):
+                row, number, start, _ = part[i]
+                similar[row, number].add(start)
+        for (row, number), starts in similar.items():
+            item_id, item = self.items[number]
+            most = self.allowed(item)
+            # Starts close to each other are compared as one stretch of text.
+            stretches: list[list[int]] = []
+            for start in sorted(starts):
+                if stretches and start - stretches[-1][1] <= most:
+                    stretches[-1][1] = start
+                else:
+                    stretches.append([start, start])
+            edits = min(
+                edits_within(item, texts[row][max(0, low - most) : high + len(item) + most]) for low, high in stretches
+            )
+            if edits <= most:
+                yield row, item_id, edits
 
 
 @lru_cache(maxsize=1)

@@ -344,6 +344,18 @@ def test_edited_items_are_found_at_the_target_recall():
     assert all(item == row % len(items) for row, item in found)
 
 
+@pytest.mark.parametrize("size", [1_500, 3_000, 6_000])
+def test_long_edited_items_are_found_at_the_target_recall(size):
+    rng = random.Random(size)
+    letters = "abcdefghijklmnopqrstuvwxyz     "
+    items = [(number, "".join(rng.choices(letters, k=size)).encode()) for number in range(12)]
+    finder = decontamination.ItemFinder(items)
+    texts = [b"before it " + edited(item, finder.allowed(item), rng) + b" after it" for _, item in items]
+    found = [(row, item) for row, item, _ in finder.find(texts)]
+    assert len(found) >= decontamination.RECALL * len(texts)
+    assert all(item == row for row, item in found)
+
+
 def test_contaminated_documents_go(spark, docs, empty):
     item = "Which river flows under the oldest stone bridge of the town, and who built it?"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
