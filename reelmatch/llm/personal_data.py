@@ -8,7 +8,8 @@ span raise or lower its score, and a span of those two kinds is reported from
 ``LEAST_SCORE`` on.
 
 Matches are leftmost and do not overlap within a kind; a match that fails its
-validator is dropped and its characters are not tried again.  Positions count
+validator is dropped and its characters are not tried again, except for account
+numbers, which end where their country's length says.  Positions count
 code points, ends exclusive.  A null or empty text has no spans.
 """
 
@@ -32,7 +33,23 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+# Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = re.compile(
+    r"\b(?=[A-Z]{2}[0-9]{2})(?=((?:%s)\b))"
+    % "|".join(
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        + rf"\x20?[A-Z0-9]{{{length % 4}}}" * (length % 4 > 0)
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+)
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
@@ -79,11 +96,18 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(free, at + 1))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of valid account numbers; one that fails does not hide another that begins in it."""
+    free = 0
+    for match in IBAN.finditer(text):
+        if match.start() >= free and passes_mod97(match[1]):
+            free = match.end(1)
+            yield match.span(1)
+
+
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in found.split("."))
-    if kind == "iban":
-        return passes_mod97(found)
     digits = NOT_DIGIT.sub("", found)
     if kind == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
@@ -106,8 +130,9 @@ def personal_spans(text: str | None) -> list[tuple[int, int, str, float]]:
     text = text or ""
     found = [(start, end, "email") for start, end in emails(text)] if "@" in text else []
     if DIGIT.search(text):
-        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("iban", IBAN), ("national_id", NATIONAL_ID)):
+        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("national_id", NATIONAL_ID)):
             found += [(*m.span(), kind) for m in pattern.finditer(text) if _valid(kind, m[0])]
+        found += [(start, end, "iban") for start, end in accounts(text)]
     found.sort(key=lambda span: (span[0], KINDS.index(span[2])))
     scored = [(start, end, kind, score(text, kind, start, end)) for start, end, kind in found]
     return [span for span in scored if span[2] in BASE_KINDS or span[3] >= LEAST_SCORE]

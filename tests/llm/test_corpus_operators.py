@@ -287,6 +287,21 @@ def test_personal_data_spans():
     assert [k for *_, k, _ in personal_data.personal_spans("SSN 123-45-6789") if k == "national_id"]
 
 
+def test_accounts_end_where_their_country_says():
+    """Made-up account numbers, with words and other numbers right after them."""
+    spaced, joined, german = "ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "DE89 3704 0044 0532 0130 00"
+    for text, expected in (
+        (f"{spaced} BIC", [spaced]),
+        (f"{joined} FOR", [joined]),
+        (f"{spaced} CODE 1234", [spaced]),
+        (f"{spaced} {german} 12", [spaced, german]),
+        (f"ES00 2100 0418 {german}", [german]),
+        (f"{joined}0", []),
+    ):
+        found = personal_data.personal_spans(text)
+        assert [text[start:end] for start, end, kind, _ in found if kind == "iban"] == expected
+
+
 def test_emails_equal_the_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(9)
