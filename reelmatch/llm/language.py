@@ -1,5 +1,7 @@
 """Language identification that fuses text with what a page says about itself.
 
+The languages are those of the labelled rows that the text model is fitted on.
+One more, unknown, stands for all others: it finds every trigram equally likely.
 The posterior of each language multiplies four pieces of evidence:
 
 * the text's likelihood under a model of hashed byte trigrams;
@@ -13,14 +15,15 @@ Counts for suffixes, hosts and parents are grouped sums of the languages that
 the texts alone suggest, over all rows.
 
 A row is rejected (``kept`` false, no language) when its text is null or has
-no letters, or when no language reaches ``LEAST_PROBABILITY``.  A model that was
-fitted on no labelled row tells languages apart no better than chance; rows with
-letters are then kept, if need be without a language.
+no letters, or when no known language reaches ``LEAST_PROBABILITY``.  A model that
+was fitted on no labelled row knows no language; rows with letters are then kept
+without one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,10 +32,14 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm.tables import checkpointed, read_corpus_table, ship_package, without_ids
 
-LANGUAGES = ("de", "en", "es", "fr")
+# Codes for texts of no, several or undetermined languages.
+NO_LANGUAGE = ("mis", "mul", "und", "zxx")
 TRIGRAM_BUCKETS = 1 << 16
-# Labelled rows that the text model is fitted on, at most.
-TRAINING_ROWS = 8_000
+# Labelled rows of each language that the text model is fitted on, about.
+TRAINING_ROWS = 2_000
+HASHES = 1 << 40
+# How much likelier than in an even spread a known language's trigrams are at least, as a logarithm.
+KNOWN_GAIN = 1.0
 # Neighbouring trigrams share two of three bytes, so each counts a third.
 TRIGRAM_WEIGHT = 1 / 3
 DECLARED_RIGHT = 0.9
@@ -46,34 +53,53 @@ def trigram_buckets(text: str) -> np.ndarray:
     return ((data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA6B + data[2:] * 0xC2B2AE35) >> 16).astype(np.int64)
 
 
-def fit_text_model(labelled: DataFrame) -> np.ndarray:
-    """Log probability per trigram bucket and language.
+class TextModel(NamedTuple):
+    """Log probability per trigram bucket, one row for each language and a last one for unknown."""
 
-    ``labelled`` has text, declared and row_id.  The rows with the smallest
-    hash of their id are used, TRAINING_ROWS at most.
-    """
-    rows = labelled.where(F.col("declared").isin(*LANGUAGES) & F.col("text").isNotNull())
-    chosen = rows.select("row_id").orderBy(F.xxhash64("row_id")).limit(TRAINING_ROWS)
-    sample = rows.join(F.broadcast(chosen), "row_id", "left_semi").select("declared", "text")
+    languages: tuple[str, ...]
+    logs: np.ndarray
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((len(LANGUAGES), TRIGRAM_BUCKETS), np.int64)
-        for frame in frames:
-            for language, text in zip(frame["declared"], frame["text"], strict=True):
-                counts[LANGUAGES.index(language)] += np.bincount(trigram_buckets(text), minlength=TRIGRAM_BUCKETS)
-        language, bucket = counts.nonzero()
-        yield pd.DataFrame({"language": language, "bucket": bucket, "n": counts[language, bucket]})
 
-    found = sample.mapInPandas(count, "language int, bucket int, n long").groupBy("language", "bucket").sum("n")
-    counts = np.full((len(LANGUAGES), TRIGRAM_BUCKETS), 0.5)
-    for language, bucket, n in found.toPandas().itertuples(index=False):
-        counts[language, bucket] += n
-    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+def language_code(declared: str) -> Column:
+    """The language of a label such as ``fr`` or ``fr-CA``, null if it names none."""
+    code = F.regexp_extract(F.lower(declared), r"^([a-z]{2,3})(?:[-_].*)?$", 1)
+    return F.when(~code.isin("", *NO_LANGUAGE), code)
+
 
+def fit_text_model(labelled: DataFrame) -> TextModel:
+    """The text model of all languages that ``labelled`` (text, declared and row_id) has.
 
-def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:
+    Of a language with many rows, those with the smallest hash of their id are used.
+    """
+    rows = labelled.select("row_id", "text", language_code("declared").alias("declared"))
+    rows = rows.where("row_id is not null and declared is not null")
+    sizes = dict(rows.groupBy("declared").count().orderBy("declared").collect())
+    languages = tuple(sizes)
+    counts = np.full((len(languages), TRIGRAM_BUCKETS), 0.5)
+    if languages:
+        least = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, int(HASHES * min(1, TRAINING_ROWS / n)))])
+        chosen = F.pmod(F.xxhash64("row_id"), F.lit(HASHES)) < least[F.col("declared")]
+        sample = rows.where(chosen & F.col("text").isNotNull()).select("declared", "text")
+
+        def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            counts = np.zeros((len(languages), TRIGRAM_BUCKETS), np.int64)
+            for frame in frames:
+                for language, text in zip(frame["declared"], frame["text"], strict=True):
+                    counts[languages.index(language)] += np.bincount(trigram_buckets(text), minlength=TRIGRAM_BUCKETS)
+            language, bucket = counts.nonzero()
+            yield pd.DataFrame({"language": language, "bucket": bucket, "n": counts[language, bucket]})
+
+        found = sample.mapInPandas(count, "language int, bucket int, n long").groupBy("language", "bucket").sum("n")
+        for language, bucket, n in found.toPandas().itertuples(index=False):
+            counts[language, bucket] += n
+    known = np.log(counts / counts.sum(axis=1, keepdims=True))
+    unknown = np.full((1, TRIGRAM_BUCKETS), KNOWN_GAIN - np.log(TRIGRAM_BUCKETS))
+    return TextModel(languages, np.concatenate([known, unknown]).astype(np.float32))
+
+
+def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
     """``rows`` without text but with ``evidence``: a log likelihood per language, null without letters."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model.logs)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
@@ -99,9 +125,9 @@ def _normalised(logs: Column) -> Column:
     return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
 
 
-def _language_sums(likely: DataFrame, *keys: str) -> DataFrame:
-    """How many rows of each group suggest each language, as an array ``n``."""
-    sums = [F.sum(F.col("likely")[i]) for i in range(len(LANGUAGES))]
+def _language_sums(likely: DataFrame, count: int, *keys: str) -> DataFrame:
+    """How many rows of each group suggest each of ``count`` languages, as an array ``n``."""
+    sums = [F.sum(F.col("likely")[i]) for i in range(count)]
     return likely.groupBy(*keys).agg(F.array(*sums).alias("n"))
 
 
@@ -110,7 +136,7 @@ def _smoothed(counts: Column, towards: Column) -> Column:
     return F.zip_with(counts, towards, lambda n, p: (n + HOST_STRENGTH * p) / (total + HOST_STRENGTH))
 
 
-def identify_languages(rows: DataFrame, model: np.ndarray) -> DataFrame:
+def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
     """The language of each row, from text, declared, suffix and host.
 
     ``rows`` has row_id, text, declared, suffix and host, of which any may be
@@ -118,9 +144,12 @@ def identify_languages(rows: DataFrame, model: np.ndarray) -> DataFrame:
     row.
     """
     ship_package(rows.sparkSession)
+    languages, count = model.languages, len(model.languages) + 1
     parent = F.coalesce(F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1), F.lit(""))
+    code = language_code("declared")
+    named = F.when(code.isin(*languages), code).otherwise(F.lower(F.substring("declared", 1, 2)))
     known = rows.select(
-        "row_id", "text", "declared",
+        "row_id", "text", named.alias("declared"),
         F.coalesce("suffix", F.lit("")).alias("suffix"),
         F.coalesce("host", F.lit("")).alias("host"),
         parent.alias("parent"),
@@ -128,15 +157,15 @@ def identify_languages(rows: DataFrame, model: np.ndarray) -> DataFrame:
     scored = checkpointed(text_evidence(known, model))
     likely = scored.where("evidence is not null").withColumn("likely", _normalised(F.col("evidence")))
 
-    by_host = checkpointed(_language_sums(likely, "host", "parent", "suffix"))
+    by_host = checkpointed(_language_sums(likely, count, "host", "parent", "suffix"))
     again = by_host.withColumnRenamed("n", "likely")
-    even = F.array(*[F.lit(1 / len(LANGUAGES))] * len(LANGUAGES))
-    overall = _language_sums(again).select(_smoothed(F.col("n"), even).alias("overall"))
-    suffixes = _language_sums(again, "suffix").join(F.broadcast(overall)).select(
+    even = F.array(*[F.lit(1 / count)] * count)
+    overall = _language_sums(again, count).select(_smoothed(F.col("n"), even).alias("overall"))
+    suffixes = _language_sums(again, count, "suffix").join(F.broadcast(overall)).select(
         F.col("suffix").alias("of_suffix"),
         F.zip_with(_smoothed(F.col("n"), F.col("overall")), "overall", lambda p, q: F.log(p / q)).alias("suffix_logs"),
     )
-    parents = _language_sums(again, "parent").join(F.broadcast(overall)).select(
+    parents = _language_sums(again, count, "parent").join(F.broadcast(overall)).select(
         F.col("parent").alias("of_parent"), _smoothed(F.col("n"), F.col("overall")).alias("parent_prior")
     )
     hosts = (
@@ -149,13 +178,15 @@ def identify_languages(rows: DataFrame, model: np.ndarray) -> DataFrame:
             ).alias("place_logs"),
         )
     )
-    named = F.lower(F.substring("declared", 1, 2))
-    wrong = (1 - DECLARED_RIGHT) / (len(LANGUAGES) - 1)
+    wrong = (1 - DECLARED_RIGHT) / max(1, len(languages))
     declared = F.array(
         *[
-            F.when(named.isin(*LANGUAGES), F.log(F.when(named == language, DECLARED_RIGHT).otherwise(wrong)))
+            F.when(
+                F.col("declared").isin(*languages),
+                F.log(F.when(F.col("declared") == language, DECLARED_RIGHT).otherwise(wrong)),
+            )
             .otherwise(0.0)
-            for language in LANGUAGES
+            for language in (*languages, "unknown")
         ]
     )
     place = F.struct("host", "parent", "suffix")
@@ -168,14 +199,14 @@ def identify_languages(rows: DataFrame, model: np.ndarray) -> DataFrame:
         ).alias("posterior"),
     )
     best = F.array_max("posterior")
-    sure = best >= LEAST_PROBABILITY
-    kept = F.coalesce(sure if np.ptp(model, axis=0).any() else best > 0, F.lit(False))
-    names = F.array(*map(F.lit, LANGUAGES))
+    names = F.array(*map(F.lit, languages), F.lit(None).cast("string"))
+    language = F.when(best >= LEAST_PROBABILITY, names[(F.array_position("posterior", best) - 1).cast("int")])
+    kept = language.isNotNull() if languages else best > 0
     return fused.select(
         "row_id",
-        F.when(sure, names[(F.array_position("posterior", best) - 1).cast("int")]).alias("language"),
+        language.alias("language"),
         best.alias("probability"),
-        kept.alias("kept"),
+        F.coalesce(kept, F.lit(False)).alias("kept"),
     )
 
 

@@ -396,7 +396,7 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 
 def test_declared_language_and_host_decide_short_texts(spark):
-    trained = np.zeros((len(language.LANGUAGES), language.TRIGRAM_BUCKETS), np.float32)
+    trained = language.TextModel(("de", "en", "es", "fr"), np.zeros((5, language.TRIGRAM_BUCKETS), np.float32))
     schema = "row_id long, text string, declared string, suffix string, host string"
     rows = [(1, "ok", "fr-FR", "org", "a.org"), (2, "...", "fr", None, None), (3, None, None, None, None)]
     found = {r.row_id: r for r in language.identify_languages(spark.createDataFrame(rows, schema), trained).collect()}
@@ -404,6 +404,31 @@ def test_declared_language_and_host_decide_short_texts(spark):
     assert [(found[i].language, found[i].kept) for i in (2, 3)] == [(None, False)] * 2
 
 
+def test_texts_in_other_languages_are_rejected(spark, data_root):
+    """Made-up sentences and random letters; every labelled document with letters stays."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    rng = random.Random(1)
+    foreign = [
+        "La biblioteca comunale resta aperta fino a tardi e gli studenti leggono vicino alla finestra.",
+        "Городская библиотека открыта допоздна, и студенты читают у окна.",
+        "城市图书馆开放到很晚，学生们在窗边读书。",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)),
+    ]
+    more = spark.createDataFrame([(-1 - i, text, None, "src0") for i, text in enumerate(foreign)], "doc_id long, text string, lang string, source string")
+    found = by_id(language.label_languages(docs.select(more.columns).unionByName(more)))
+    assert [(found[-1 - i].language, found[-1 - i].kept) for i in range(len(foreign))] == [(None, False)] * len(foreign)
+    assert all(found[row.doc_id].kept for row in docs.collect() if any(map(str.isalpha, row.text or "")))
+
+
+def test_languages_are_those_of_the_labelled_rows(spark):
+    """Made-up rows: one language has few of them."""
+    texts = {"it-IT": "gli studenti leggono vicino alla finestra", "en": "the students read by the window"}
+    rows = [(i, texts[code], code, "s") for i, code in enumerate(["en"] * 30 + ["it-IT"] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = by_id(language.label_languages(docs))
+    assert [found[i].language for i in range(33)] == ["en"] * 30 + ["it"] * 3
+
+
 def test_unidentified_documents_go(docs, odd_ids, empty):
     kept = by_id(language.drop_unidentified(docs))
     assert not [i for i, row in kept.items() if not any(map(str.isalpha, row.text or ""))]
