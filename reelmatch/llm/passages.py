@@ -47,6 +47,8 @@ SHARDS = 256
 # An automaton that has more states is dropped when the next anchor begins.
 STATES = 200_000
 ROWS_AT_ONCE = 20_000
+# Texts compared with each other before anything is shuffled.
+BYTES_AT_ONCE = 8 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PASSAGES = "place long, doc_id long, starts array<int>, size int, passage string"
 SPANS = "doc_id long, begins array<int>, ends array<int>"
@@ -184,7 +186,7 @@ def _pack_anchors(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterat
     """
     turn = TaskContext.get().partitionId()
     for batch in batches:
-        for part in text_chunks(batch, "text"):
+        for part in text_chunks(batch, "text", BYTES_AT_ONCE):
             words, bounds = split_words(part.column("text"))
             starts, anchors = window_anchors(words, bounds)
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)[np.searchsorted(bounds, starts, side="right") - 1]
@@ -241,7 +243,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``passage`` is null where an earlier document of the same few megabytes has it.
     """
     for batch in batches:
-        for part in text_chunks(batch.filter(pc.is_valid(batch.column("anchors"))), "text"):
+        for part in text_chunks(batch.filter(pc.is_valid(batch.column("anchors"))), "text", BYTES_AT_ONCE):
             words, bounds = split_words(part.column("text"))
             starts, anchors = window_anchors(words, bounds)
             edges = np.searchsorted(starts, bounds)
@@ -332,7 +334,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the words in each text's repeated spans."""
     for batch in batches:
-        for part in text_chunks(batch, "text"):
+        for part in text_chunks(batch, "text", BYTES_AT_ONCE):
             words, bounds = split_words(part.column("text"))
             change = np.zeros(len(words) + 1, np.int64)
             for name, step in (("begins", 1), ("ends", -1)):

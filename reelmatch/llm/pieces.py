@@ -23,18 +23,20 @@ IRREGULAR = f"[{WHITE_SPACE}][{WHITE_SPACE}]|\x01"
 # A piece starts with this mark if the space before it is not to be restored.
 MARK = "\x01"
 
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 1 << 20
 PIECES_KEPT = 800_000
 
 
-def text_chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose texts take about BYTES_AT_ONCE, one row at least."""
+def text_chunks(
+    batch: pa.RecordBatch, column: str, bytes_at_once: int = BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose texts take about ``bytes_at_once``, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + bytes_at_once, side="right")))
         yield batch.slice(start, end - start)
         start = end
 

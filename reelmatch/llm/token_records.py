@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -68,14 +68,14 @@ def read_record(file, offset: int) -> bytes:
     return payload
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> PieceEncoder:
-    """One encoder per Python worker; its cache of pieces outlives a task."""
+def word_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    """A function that maps texts to their ids under the byte-level BPE tokenizer ``definition``.
+
+    The model is asked for each distinct word.  A whole encoding also works
+    out offsets, which take most of its time and are not needed here.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-
-    # The model is asked for each distinct word.  A whole encoding also works
-    # out offsets, which take most of its time and are not needed here.
     split, tokenize = regex.compile(SPLIT), tokenizer.model.tokenize
 
     def encode(pieces: list[str]) -> list[list[int]]:
@@ -86,7 +86,13 @@ def _worker_encoder(definition: str) -> PieceEncoder:
         }
         return [[i for word in each for i in ids[word]] for each in found]
 
-    return PieceEncoder(encode)
+    return encode
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> PieceEncoder:
+    """One encoder per Python worker; its cache of pieces outlives a task."""
+    return PieceEncoder(word_encoder(definition))
 
 
 def write_token_records(docs: DataFrame, definition: str, target: str) -> list:
