@@ -58,22 +58,22 @@ def plain_terms(texts: pa.Array) -> pa.Array:
     """``texts`` as binary with terms in lower case and a space for every other byte."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
-    changed = (data.to_pybytes() if data else b"").translate(TERM_BYTES)
-    return pa.Array.from_buffers(
-        pa.large_binary(), len(texts), [None, offsets, pa.py_buffer(changed)], offset=texts.offset
-    )
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    own = bytes(memoryview(data)[offsets[0] : offsets[-1]]) if data else b""
+    buffers = [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(own.translate(TERM_BYTES))]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
 
 def term_numbers(plain: pa.Array) -> np.ndarray:
     """How many terms each of the ``plain`` texts has."""
     _, offsets, data = plain.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(plain) + 1, 8 * plain.offset)
+    offsets = np.frombuffer(offsets, np.int64, len(plain) + 1)
     inside = np.frombuffer(data, np.uint8) != 32
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = offsets[:-1][np.diff(offsets) > 0]
     starts[first] = inside[first]
-    return np.diff(np.r_[0, np.cumsum(starts)][offsets])
+    return np.diff(np.searchsorted(np.flatnonzero(starts), offsets))
 
 
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
