@@ -89,20 +89,18 @@ def label_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per distinct text, columns unchanged."""
-    columns = docs.columns
+    """``docs`` with one row per distinct text, columns unchanged whatever their names."""
     digest = text_digest(F.col("text"))
-    winners = frequent_winners(
-        checkpointed(docs.select(F.col("doc_id").alias("row_id"), digest.alias("row_digest")))
-    )
-    rows = docs.withColumns({"row_id": F.col("doc_id"), "row_digest": digest})
+    keys = docs.select(F.col("doc_id").alias("row_id"), digest.alias("row_digest"))
+    winners = frequent_winners(checkpointed(keys))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), digest.alias("row_digest"))
     joined, settled = _with_winners(rows, checkpointed(winners))
     order = Window.partitionBy("row_digest").orderBy(F.desc_nulls_last("row_id"))
     return (
         joined.where(~settled)
         .withColumn("row_place", F.row_number().over(order))
         .where(F.col("row_place") == 1)
-        .select(*columns)
+        .select("document.*")
     )
 
 

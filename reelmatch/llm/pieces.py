@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ IRREGULAR = f"[{WHITE_SPACE}][{WHITE_SPACE}]|\x01"
 MARK = "\x01"
 
 BYTES_AT_ONCE = 1 << 20
-PIECES_KEPT = 800_000
+PIECES_KEPT = 500_000
 
 
 def text_chunks(
@@ -91,7 +92,7 @@ class PieceEncoder:
         new = [word for word in words if word not in self.places]
         if new:
             self._learn(new)
-        places = np.fromiter((self.places[word] for word in words), np.int64, len(words))
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         places = places[coded.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[places]
         ids = self.ids[ragged(self.starts[places], lengths)]
@@ -102,7 +103,7 @@ class PieceEncoder:
     def _learn(self, words: list[str]) -> None:
         found = self.encode_new([restored(word) for word in words])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for each in found for i in each), np.int32, int(lengths.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.ids = np.concatenate([self.ids, ids])

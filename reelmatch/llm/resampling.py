@@ -1,7 +1,7 @@
 """Selecting documents that resemble a target set, by importance resampling.
 
-Two generative models of hashed word unigrams and bigrams are counted over
-whole tables: one over the target documents, one over all documents.  A
+Two generative models of hashed word unigrams and bigrams are counted: one over
+target documents (a bounded sample, if there are many), one over all documents.  A
 document's weight is the mean log ratio of the two per n-gram, times
 ``SHARPNESS``.  Adding Gumbel noise and keeping the largest sums draws
 documents without replacement in proportion to their weights.
@@ -27,6 +27,9 @@ BUCKETS = 1 << 16
 SHARPNESS = 10.0
 KEPT_SHARE = 0.8
 SEED = 17
+# The target model is counted over so many target documents at most, chosen by a hash
+# of their ids.  All documents are weighted and ranked, and all count in the other model.
+TARGET_DOCUMENTS = 100_000
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
@@ -60,13 +63,15 @@ def ngram_counts(rows: DataFrame) -> np.ndarray:
 def resample(docs: DataFrame, target_ids: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """doc_id, weight, place (1 is drawn first) and kept for every row of ``docs``.
 
-    ``target_ids`` holds the doc_id of the target documents.  The first
-    ``kept_share`` of all rows are kept.
+    ``target_ids`` holds the doc_id of the target documents, of which
+    ``TARGET_DOCUMENTS`` at most are used.  The first ``kept_share`` of all
+    rows are kept.
     """
     ship_package(docs.sparkSession)
-    chosen = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
+    ids = target_ids.select(F.col("doc_id").alias("target_id")).distinct()
+    chosen = ids.orderBy(F.xxhash64("target_id", F.lit(SEED)), "target_id").limit(TARGET_DOCUMENTS)
     texts = docs.select("doc_id", "text")
-    rows = texts.join(chosen, F.col("doc_id") == F.col("target_id"), "left").select(
+    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("target_id"), "left").select(
         "text", F.col("target_id").isNotNull().alias("is_target")
     )
     smoothed = ngram_counts(rows) + 1.0

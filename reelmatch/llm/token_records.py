@@ -39,6 +39,9 @@ INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("offset", "<u8"), ("toke
 # in order, as the characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - PRINTABLE))}
+SPACE = chr(BYTE_CHARACTERS[32])
+# More text at a time means fewer words looked up twice, but more memory.
+BYTES_AT_ONCE = 4 << 20
 FILE_SCHEMA = "path string, id_bytes int, records long, tokens long"
 
 
@@ -78,13 +81,26 @@ def word_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
     tokenizer.encode_special_tokens = True
     split, tokenize = regex.compile(SPLIT), tokenizer.model.tokenize
 
+    def ids_of(word: str) -> list[int]:
+        if word.isascii() and word.isprintable():
+            characters = word.replace(" ", SPACE)
+        else:
+            characters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in tokenize(characters)]
+
     def encode(pieces: list[str]) -> list[list[int]]:
-        found = [split.findall(piece) for piece in pieces]
-        ids = {
-            word: [token.id for token in tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
-            for word in {word for each in found for word in each}
-        }
-        return [[i for word in each for i in ids[word]] for each in found]
+        known: dict[str, list[int]] = {}
+        found = []
+        for piece in pieces:
+            # A space and ASCII letters are one word; others are split by the pattern.
+            words = (piece,) if piece.isascii() and piece[:1] == " " and piece[1:].isalpha() else split.findall(piece)
+            ids = []
+            for word in words:
+                if word not in known:
+                    known[word] = ids_of(word)
+                ids += known[word]
+            found.append(ids)
+        return found
 
     return encode
 
@@ -116,7 +132,7 @@ def write_token_records(docs: DataFrame, definition: str, target: str) -> list:
         offset, tokens, records = 0, 0, 0
         with files.open_output_stream(f"{attempt}.tokens") as out, files.open_output_stream(f"{attempt}.index") as index:
             for batch in batches:
-                for part in text_chunks(batch, "text"):
+                for part in text_chunks(batch, "text", BYTES_AT_ONCE):
                     ids, bounds = encoder.encode(part.column("text"))
                     entries = np.zeros(len(part), INDEX)
                     for row, doc_id in enumerate(part.column("doc_id").to_pylist()):
