@@ -14,6 +14,8 @@ large share of the rows is reduced on the map side before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ SENTINEL = "-"
 
 def drop_missing(df: DataFrame, cols: Sequence[str] = ("title", "genres")) -> DataFrame:
     """Rows where none of ``cols`` is null."""
-    return df.dropna(how="any", subset=list(cols))
+    return df.where(reduce(and_, [F.col(c).isNotNull() for c in cols]))
 
 
 def drop_sentinel(df: DataFrame, col: str = "genres", sentinel: str = SENTINEL) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch.operators.clean import drop_missing, drop_sentinel, keep_first
 from reelmatch.operators.ordering import with_row_index
 from reelmatch.session import fresh_path
+from reelmatch.sources.csv_files import read_text_lines
 from reelmatch.sources.csv_lines import MISSING_MARKERS, csv_rejects, csv_rows
 from reelmatch.sources.tables import read_movie_csv_lines, read_movies
 
@@ -98,3 +100,22 @@ def concat_catalogs(movies: DataFrame, exported: DataFrame) -> DataFrame:
 
 def catalog_concat(spark: SparkSession, folder: str) -> DataFrame:
     return concat_catalogs(read_movies(spark, folder), csv_scan(spark, folder))
+
+
+def import_catalog(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Import catalog CSV files: a file, or all files under a folder.
+
+    Malformed lines go to the table ``quarantine`` with their reasons.  The
+    other rows of all files together are cleaned like the catalog (missing
+    values, the sentinel, repeated titles) and written to the table
+    ``catalog`` in the order of file names and lines: pos, file_name,
+    movie_id, title, genres.
+    """
+    root = out_path or fresh_path(spark, "import_catalog")
+    lines = read_text_lines(spark, path)
+    csv_rejects(lines).write.parquet(f"{root}/quarantine")
+    rows = csv_rows(lines).withColumn("origin", F.struct("file_name", "line_no"))
+    kept = keep_first(drop_sentinel(drop_missing(rows)), "title", "origin")
+    placed = with_row_index(kept, ["file_name", "line_no"], "pos")
+    placed.select(F.col("pos").cast("long"), "file_name", "movie_id", "title", "genres").write.parquet(f"{root}/catalog")
+    return spark.read.parquet(f"{root}/catalog")

@@ -71,6 +71,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root."""
+    found, files = _hadoop_path(spark, path)
+    return files.makeQualified(found).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     found, files = _hadoop_path(spark, path)
     return files.exists(found) and files.getFileStatus(found).isDirectory()
