@@ -40,12 +40,15 @@ def precision_at_k(recs: DataFrame, query_cols: Sequence[str], min_score: float
     )
 
 
-def precision_summary(per_query: DataFrame) -> DataFrame:
-    """n_queries, mean_precision, full_queries, precision_pct over per-query precision."""
-    kept = per_query.where(F.col("returned") > 0)
-    out = kept.agg(
-        F.count(F.lit(1)).cast("long").alias("n_queries"),
-        F.avg("precision").alias("mean_precision"),
-        F.count_if(F.col("precision") == 1.0).cast("long").alias("full_queries"),
+def precision_summary(per_query: DataFrame, weight_col: str) -> DataFrame:
+    """n_queries, mean_precision, full_queries and precision_pct over precision per list.
+
+    ``weight_col`` is the number of queries that share a list.
+    """
+    weight = F.col(weight_col)
+    out = per_query.where(F.col("returned") > 0).agg(
+        F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("n_queries"),
+        F.try_divide(F.sum(F.col("precision") * weight), F.sum(weight)).alias("mean_precision"),
+        F.coalesce(F.sum(F.when(F.col("precision") == 1.0, weight)), F.lit(0)).cast("long").alias("full_queries"),
     )
     return out.withColumn("precision_pct", format_percent("mean_precision"))

@@ -1,23 +1,19 @@
 """Exact top-k by cosine without an item-by-item matrix.
 
 Items whose token multisets are equal have equal vectors, so they score the
-same against any query.  The catalog is therefore collapsed into
-*signatures* and only signature pairs are scored:
+same against any query.  The catalog is collapsed into *signatures*, and only
+signatures are scored (see :mod:`reelmatch.operators.blocks`):
 
 1. Every signature gets ``sig_id`` (its smallest line), its term counts and
-   its squared norm, and keeps its first ``k+1`` items by line ("heads"); a
-   later item of a signature always ranks below those, since ties are
-   broken by line.
-2. Query vectors are joined with signature terms on ``term``.  Common terms
-   are shared by a large share of all signatures, so the join is salted:
-   the query side is split into ``salt_buckets`` groups and the catalog side
-   is replicated once per group, which spreads the quadratic work of one
-   term over many tasks.  Dot products are summed per (query, signature).
-3. For each query only the best ``k+1`` signatures by (score, sig_id) can
+   its squared norm, and keeps its first ``k+1`` items by line; a later item
+   of a signature always ranks below those, since ties are broken by line.
+2. For each query only the best ``k+1`` signatures by (score, sig_id) can
    contribute: every better signature contributes at least one item that
    ranks before the first item of a worse one.
-4. The heads of those signatures, plus the first ``k+1`` items of the whole
-   catalog as zero-score candidates, are ranked per query.
+3. The first items of those signatures, plus the first ``k+1`` items of the
+   whole catalog as zero-score candidates, are ranked per query signature.
+   Items carry their titles and genres from the start, so the lists are
+   complete before they are handed to the queries that share a signature.
 
 Ranking uses ``key = dot^2 / (nn_q * nn_c)``: one division of exact
 integers, so equal cosines tie exactly (1/sqrt(3) and 3/sqrt(27) are equal),
@@ -27,157 +23,96 @@ as long as the products stay below 2^53.  The reported score is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from reelmatch.operators.blocks import best_signatures, enough_items, score_blocks
 from reelmatch.operators.ordering import with_row_index
+from reelmatch.session import ensure_checkpoint_dir
 
-DEFAULT_SALT_BUCKETS = 16
+NOTHING_RATED = "cast(array() as array<struct<sig_id: bigint, n: bigint>>) as rated"
 
 
 @dataclass
 class SignatureIndex:
     """The catalog collapsed into signatures.
 
-    sigs:   sig, sig_id, n_items, nn           (one row per signature)
-    terms:  sig_id, term, n                    (non-zero cells per signature)
-    heads:  sig_id, line_no                    (first k_plus items per signature)
-    ghead:  grank, line_no                     (first k_plus items overall, grank 1..)
+    sigs:   sig, sig_id, n_items, nn, counts   (one row per signature)
+    heads:  sig_id, item                       (first k_plus items per signature)
+    first:  place, item                        (first k_plus items overall)
+
+    An ``item`` is a struct of line_no and the attributes asked for.
     """
 
     sigs: DataFrame
-    terms: DataFrame
     heads: DataFrame
-    ghead: DataFrame
+    first: DataFrame
     k_plus: int
 
 
-def build_index(vectors: DataFrame, k_plus: int) -> SignatureIndex:
-    """Index items carrying ``line_no``, ``counts``, ``nn`` and ``sig`` (see features.with_vectors)."""
-    sigs_full = vectors.groupBy("sig").agg(
+def build_signatures(vectors: DataFrame) -> DataFrame:
+    """One stored row per signature: sig, sig_id, n_items, nn and counts."""
+    ensure_checkpoint_dir(vectors.sparkSession)
+    return vectors.groupBy("sig").agg(
         F.min("line_no").alias("sig_id"),
         F.count(F.lit(1)).alias("n_items"),
-        F.first("counts").alias("counts"),
         F.first("nn").alias("nn"),
-    )
-    sigs = sigs_full.select("sig", "sig_id", "n_items", "nn")
-    terms = sigs_full.select("sig_id", F.explode("counts").alias("c")).select(
-        "sig_id", F.col("c.term").alias("term"), F.col("c.n").alias("n")
-    )
+        F.first("counts").alias("counts"),
+    ).checkpoint()
+
+
+def build_index(vectors: DataFrame, k_plus: int, attributes: Sequence[str] = ()) -> SignatureIndex:
+    """Index items carrying ``line_no``, ``counts``, ``nn`` and ``sig`` (see features.with_vectors)."""
+    sigs = build_signatures(vectors)
+    items = vectors.select("sig", "line_no", F.struct("line_no", *attributes).alias("item"))
     in_sig = Window.partitionBy("sig").orderBy("line_no")
     heads = (
-        vectors.select("sig", "line_no")
-        .withColumn("_rm_p", F.row_number().over(in_sig))
+        items.withColumn("_rm_p", F.row_number().over(in_sig))
         .where(F.col("_rm_p") <= k_plus)
         .join(sigs.select("sig", "sig_id"), "sig")
-        .select("sig_id", "line_no")
+        .select("sig_id", "item")
     )
-    # The first k_plus lines of the catalog: a bounded, ordered top-k.
-    first = vectors.select("line_no").orderBy("line_no").limit(k_plus)
-    ghead = first.withColumn("grank", F.row_number().over(Window.orderBy("line_no")))
-    return SignatureIndex(sigs, terms, heads, ghead, k_plus)
-
-
-def score_pairs(
-    q_terms: DataFrame,
-    c_terms: DataFrame,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Cosine keys of every (qid, sig_id) pair sharing a term.
-
-    ``q_terms``: qid, term, n, nn (the query's squared norm on every row).
-    ``c_terms``: sig_id, term, n, nn.
-    Returns qid, sig_id, key, score for pairs with a positive dot product.
-    """
-    q = q_terms.select("qid", "term", F.col("n").alias("qn"), F.col("nn").alias("q_nn"))
-    c = c_terms.select("sig_id", "term", F.col("n").alias("cn"), F.col("nn").alias("c_nn"))
-    on = ["term"]
-    if salt_buckets > 1:
-        q = q.withColumn("_rm_salt", F.pmod(F.xxhash64("qid"), F.lit(salt_buckets)))
-        c = c.withColumn(
-            "_rm_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-        )
-        on = ["term", "_rm_salt"]
-    dots = q.join(c, on).groupBy("qid", "sig_id").agg(
-        F.sum(F.col("qn") * F.col("cn")).alias("dot"),
-        F.max("q_nn").alias("q_nn"),
-        F.max("c_nn").alias("c_nn"),
+    # A bounded, ordered top-k.
+    first = items.orderBy("line_no").limit(k_plus).select(
+        F.row_number().over(Window.orderBy("line_no")).alias("place"), "item"
     )
-    dot = F.col("dot").cast("double")
-    key = (dot * dot) / (F.col("q_nn").cast("double") * F.col("c_nn").cast("double"))
-    return dots.where(F.col("dot") > 0).select("qid", "sig_id", key.alias("key"))
+    return SignatureIndex(sigs, heads, first, k_plus)
 
 
-def rank_candidates(
-    index: SignatureIndex,
-    pairs: DataFrame,
-    queries: DataFrame,
-    k_plus: int | None = None,
-) -> DataFrame:
-    """Top ``k_plus`` items for every query: qid, place (1..), line_no, key.
+def signature_lists(index: SignatureIndex, query_sigs: DataFrame) -> DataFrame:
+    """The first ``k_plus`` items for every signature in ``query_sigs`` (column ``sig``).
 
-    ``pairs``: qid, sig_id, key (positive pairs, from :func:`score_pairs`).
-    ``queries``: qid of every query, including those without tokens.
+    Returns sig and ``list``, an array of place (from 1), key and item.
     """
-    k_plus = k_plus or index.k_plus
-    best_sigs = Window.partitionBy("qid").orderBy(F.col("key").desc(), F.col("sig_id"))
-    top_sigs = (
-        pairs.withColumn("_rm_r", F.row_number().over(best_sigs))
-        .where(F.col("_rm_r") <= k_plus)
-        .drop("_rm_r")
-    )
-    positive = top_sigs.join(index.heads, "sig_id").select("qid", "line_no", "key")
+    wanted = query_sigs.select("sig").distinct().join(index.sigs, "sig").checkpoint()
+    queries = wanted.select(F.col("sig_id").alias("qid"), "counts", "nn", F.expr(NOTHING_RATED))
+    pairs = score_blocks(queries, index.sigs.drop("sig"), best_signatures(index.k_plus))
+    best = Window.partitionBy("qid").orderBy(F.col("key").desc(), F.col("sig_id"))
+    top = pairs.withColumn("_rm_r", F.row_number().over(best)).where(F.col("_rm_r") <= index.k_plus)
+    positive = top.join(index.heads, "sig_id").select("qid", "key", "item")
     zero = (
-        queries.select("qid")
-        .withColumn("grank", F.explode(F.sequence(F.lit(1), F.lit(k_plus))))
-        # ghead holds k_plus rows.
-        .join(F.broadcast(index.ghead), "grank")
-        .select("qid", "line_no", F.lit(0.0).alias("key"))
-    )
-    cands = (
-        positive.unionByName(zero)
-        .repartition("qid")
-        .groupBy("qid", "line_no")
-        .agg(F.max("key").alias("key"))
-    )
-    order = Window.partitionBy("qid").orderBy(F.col("key").desc(), F.col("line_no"))
-    return (
-        cands.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= k_plus)
-        .select("qid", "place", "line_no", "key")
+        queries.select("qid", F.explode(F.sequence(F.lit(1), F.lit(index.k_plus))).alias("place"))
+        # The first items are k_plus rows.
+        .join(F.broadcast(index.first), "place")
+        .select("qid", F.lit(0.0).alias("key"), "item")
     )
+    candidates = positive.unionByName(zero).groupBy("qid", "item").agg(F.max("key").alias("key"))
+    order = Window.partitionBy("qid").orderBy(F.col("key").desc(), F.col("item.line_no"))
+    ranked = candidates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= index.k_plus)
+    lists = ranked.groupBy("qid").agg(F.sort_array(F.collect_list(F.struct("place", "key", "item"))).alias("list"))
+    return lists.join(wanted.select(F.col("sig_id").alias("qid"), "sig"), "qid").select("sig", "list")
 
 
-def signature_lists(
-    index: SignatureIndex,
-    query_sigs: DataFrame,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    dense: bool = True,
-) -> DataFrame:
-    """Top ``k_plus`` items for every signature in ``query_sigs`` (column ``sig``).
-
-    With ``dense`` the query signatures are scored against a broadcast
-    signature matrix when its size allows (see :func:`dense_top_signatures`);
-    otherwise, and for a handful of queries, through the salted term join.
-    Returns sig, place, line_no, key, score.
-    """
-    q = query_sigs.select("sig").distinct().join(index.sigs, "sig")
-    q_terms = (
-        q.select(F.col("sig_id").alias("qid"), "nn")
-        .join(index.terms.withColumnRenamed("sig_id", "qid"), "qid")
-        .select("qid", "term", "n", "nn")
-    )
-    pairs = dense_top_signatures(index, q_terms, index.k_plus) if dense else None
-    if pairs is None:
-        c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
-        pairs = score_pairs(q_terms, c_terms, salt_buckets)
-    ranked = rank_candidates(index, pairs, q.select(F.col("sig_id").alias("qid")))
-    return ranked.join(
-        q.select(F.col("sig_id").alias("qid"), "sig"), "qid"
-    ).select("sig", "place", "line_no", "key", F.sqrt("key").alias("score"))
+def _kept(items: Column, query_line: Column, k: int, drop: str) -> Column:
+    """The k entries of a list that remain when one is dropped."""
+    if drop == "first":
+        return F.slice(items, 2, k)
+    if drop == "self":
+        return F.slice(F.filter(items, lambda x: x["item"]["line_no"] != query_line), 1, k)
+    raise ValueError("drop must be 'first' or 'self'")
 
 
 def recommend_for_queries(
@@ -185,12 +120,11 @@ def recommend_for_queries(
     queries: DataFrame,
     k: int = 19,
     drop: str = "first",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    dense: bool = True,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """The k recommendations of every query row.
 
-    ``vectors``: the catalog with line_no, counts, nn, sig.
+    ``vectors``: the catalog with line_no, counts, nn, sig and ``attributes``.
     ``queries``: one row per query with ``query_line`` (the line of the
     query's item in the catalog) and ``sig`` (that item's signature), plus
     any key columns, which are carried through.
@@ -198,325 +132,112 @@ def recommend_for_queries(
     ``drop="first"`` orders every item, the query's own included, and drops
     the best one, which need not be the query's item when another item has
     the same tokens.  ``drop="self"`` drops the query's own item instead.
-    Returns the query columns plus rank (1..k), line_no, score.
+    Returns the query columns plus rank (1..k), line_no, the attributes and score.
     """
-    if drop not in ("first", "self"):
-        raise ValueError("drop must be 'first' or 'self'")
-    index = build_index(vectors, k + 1)
-    lists = signature_lists(index, queries, salt_buckets, dense)
-    joined = queries.join(lists, "sig")
-    if drop == "first":
-        out = joined.where(F.col("place") > 1).withColumn("rank", (F.col("place") - 1).cast("int"))
-    else:
-        keys = [c for c in queries.columns if c != "sig"]
-        by_query = Window.partitionBy(*keys).orderBy("place")
-        out = (
-            joined.where(F.col("line_no") != F.col("query_line"))
-            .withColumn("rank", F.row_number().over(by_query))
-            .where(F.col("rank") <= k)
-        )
-    return out.drop("place", "key", "sig")
-
-
-# Largest signature-by-term matrix (cells) that is shipped to every task for
-# dense scoring: 20 million float64 cells, 160 MB.
-MAX_DENSE_CELLS = 20_000_000
-
-
-def dense_catalog(index: SignatureIndex, max_cells: int = MAX_DENSE_CELLS):
-    """Broadcast the signature-by-term count matrix, or None when it exceeds ``max_cells``.
-
-    Returns (broadcast of (matrix, sig_ids, n_items, norms), term_ids) where
-    signatures are sorted by sig_id and ``term_ids`` maps term -> column.
-    """
-    spark = index.sigs.sparkSession
-    vocab = index.terms.select("term").distinct()
-    n_terms = vocab.count()
-    n_sigs = index.sigs.count()
-    if n_sigs == 0 or n_terms * n_sigs > max_cells:
-        return None
-    terms = sorted(r["term"] for r in vocab.collect())
-    term_pos = {t: i for i, t in enumerate(terms)}
-    sig_rows = (
-        index.sigs.join(
-            index.terms.groupBy("sig_id").agg(F.collect_list(F.struct("term", "n")).alias("cells")),
-            "sig_id", "left",
-        )
-        .select("sig_id", "n_items", "nn", "cells")
-        .orderBy("sig_id")
-        .collect()
-    )
-    sig_ids = np.array([r["sig_id"] for r in sig_rows], dtype=np.int64)
-    n_items = np.array([r["n_items"] for r in sig_rows], dtype=np.float64)
-    norms = np.array([r["nn"] for r in sig_rows], dtype=np.float64)
-    matrix = np.zeros((len(sig_rows), len(terms)), dtype=np.float64)
-    for i, r in enumerate(sig_rows):
-        for cell in r["cells"] or []:
-            matrix[i, term_pos[cell["term"]]] = cell["n"]
-    shared = spark.sparkContext.broadcast((matrix, sig_ids, n_items, norms))
-    term_ids = spark.createDataFrame(list(term_pos.items()), "term string, term_pos int")
-    return shared, term_ids
-
-
-def _dense_vectors(q_terms: DataFrame, term_ids: DataFrame, key: str) -> DataFrame:
-    """One row per query: ``key``, t_pos (matrix columns) and t_n (counts)."""
-    return (
-        q_terms.join(F.broadcast(term_ids), "term")
-        .groupBy(key)
-        .agg(F.collect_list("term_pos").alias("t_pos"), F.collect_list("n").alias("t_n"))
+    lists = signature_lists(build_index(vectors, k + 1, attributes), queries)
+    keys = [c for c in queries.columns if c != "sig"]
+    # One row for each query until its list is unfolded.
+    kept = queries.join(lists, "sig").select(*keys, _kept(F.col("list"), F.col("query_line"), k, drop).alias("list"))
+    unfolded = kept.select(*keys, F.posexplode("list").alias("before", "entry"))
+    return unfolded.select(
+        *keys, (F.col("before") + 1).alias("rank"), "entry.item.*", F.sqrt("entry.key").alias("score")
     )
 
 
-def _dense_scorer():
-    """The per-chunk scoring kernel shipped to Python workers.
-
-    It is built inside a function so that the workers receive it by value
-    and need nothing but numpy: they do not have to import this package.
-    """
-    import numpy as np_
-
-    def profile_matrix(part, width):
-        prof = np_.zeros((len(part), width), dtype=np_.float64)
-        for row, (tp, tn) in enumerate(zip(part["t_pos"], part["t_n"])):
-            if tp is not None and len(tp):
-                prof[row, np_.asarray(tp, dtype=np_.int64)] = np_.asarray(tn, dtype=np_.float64)
-        return prof
-
-    def keys(part, c, norms):
-        """Cosine keys dot^2 / (nn_q * nn_c), with the same double steps as the SQL path."""
-        prof = profile_matrix(part, c.shape[1])
-        dot = prof @ c.T
-        nn_q = (prof * prof).sum(axis=1)
-        with np_.errstate(divide="ignore", invalid="ignore"):
-            return np_.where(dot > 0, (dot * dot) / (nn_q[:, None] * norms[None, :]), 0.0)
-
-    return keys
-
-
-def dense_top_signatures(
-    index: SignatureIndex, q_terms: DataFrame, k_plus: int, max_cells: int = MAX_DENSE_CELLS
-) -> DataFrame | None:
-    """The best ``k_plus`` signatures per query by (key desc, sig_id), scored densely.
-
-    ``q_terms``: qid, term, n.  Returns qid, sig_id, key (positive keys
-    only), or None when the signature matrix is too large to broadcast.
-    """
-    found = dense_catalog(index, max_cells)
-    if found is None:
-        return None
-    shared, term_ids = found
-    spark = q_terms.sparkSession
-    # CPU-bound scoring of an input that is small in bytes: spread it over
-    # the cluster's cores rather than leave it to coalescing.
-    spread = spark.sparkContext.defaultParallelism
-    inputs = _dense_vectors(q_terms, term_ids, "qid").repartition(spread)
-    keys_of = _dense_scorer()
-
-    def score(batches):
-        import numpy as np
-        import pandas as pd
-
-        c, ids, _items, norms = shared.value
-        chunk = max(1, 4_000_000 // len(ids))
-        take = min(k_plus, len(ids))
-        for pdf in batches:
-            for lo in range(0, len(pdf), chunk):
-                part = pdf.iloc[lo:lo + chunk]
-                key = keys_of(part, c, norms)
-                # A stable sort of -key keeps equal keys in sig_id order.
-                order = np.argsort(-key, axis=1, kind="stable")[:, :take]
-                best = np.take_along_axis(key, order, axis=1)
-                rows, cols = np.nonzero(best > 0)
-                yield pd.DataFrame({
-                    "qid": part["qid"].to_numpy()[rows],
-                    "sig_id": ids[order[rows, cols]],
-                    "key": best[rows, cols],
-                })
-
-    return inputs.mapInPandas(score, "qid long, sig_id long, key double")
-
-
-def _joined_profile_candidates(index, profiles, r_sig, users, k, salt_buckets):
-    """Candidate signatures per user through the salted term join (any vocabulary size)."""
-    norms = profiles.groupBy("user_id").agg(F.sum(F.col("n") * F.col("n")).alias("nn"))
-    q_terms = profiles.join(norms, "user_id").select(
-        F.col("user_id").alias("qid"), "term", "n", "nn"
-    )
-    c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
-    pairs = (
-        score_pairs(q_terms, c_terms, salt_buckets)
-        .withColumnRenamed("qid", "user_id")
-        .join(index.sigs.select("sig_id", "n_items"), "sig_id")
-        .join(r_sig, ["user_id", "sig_id"], "left")
-        .withColumn("r", F.coalesce("r", F.lit(0)))
-        .withColumn("avail", F.col("n_items") - F.col("r"))
-    )
-    levels = pairs.groupBy("user_id", "key").agg(F.sum("avail").alias("lvl"))
-    better = Window.partitionBy("user_id").orderBy(F.col("key").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    kept_levels = levels.withColumn("above", F.coalesce(F.sum("lvl").over(better), F.lit(0))).where(
-        F.col("above") < k
-    )
-    kept = pairs.join(kept_levels.select("user_id", "key"), ["user_id", "key"], "left_semi").where(
-        F.col("avail") > 0
-    ).select("user_id", "sig_id", "key", "r", "n_items")
-    unrated_pos = pairs.groupBy("user_id").agg(F.sum("avail").alias("p_unrated"))
-    fill = users.join(unrated_pos, "user_id", "left").where(
-        F.coalesce(F.col("p_unrated"), F.lit(0)) < k
-    ).select("user_id")
-    return kept, fill
+def query_key(query: Row) -> Column:
+    """The key of each catalog item against one item, given as a row of counts and nn."""
+    dot = F.lit(0).cast("long")
+    if query.counts:
+        own = F.create_map(*[F.lit(value) for entry in query.counts for value in (entry.term, entry.n)])
+        dot = F.aggregate("counts", dot, lambda sum_, c: sum_ + c["n"] * F.coalesce(own[c["term"]], F.lit(0)))
+    squared = dot.cast("double") * dot.cast("double")
+    return F.coalesce(F.try_divide(squared, F.col("nn").cast("double") * F.lit(float(query.nn))), F.lit(0.0))
 
 
-def _dense_profile_candidates(index, profiles, r_sig, users, k, max_cells):
-    """Candidate signatures per user by dense scoring in numpy, or None when too large.
+def recommend_for_item(vectors: DataFrame, query: Row, k: int = 19, drop: str = "first") -> DataFrame:
+    """The k items most like one catalog item, in a single pass over ``vectors``.
 
-    Users stream through ``mapInPandas`` in Arrow batches and are scored
-    against the broadcast signature matrix with one matrix product per chunk.
+    ``query`` is the item's row.  Returns the catalog's columns with rank and score.
     """
-    found = dense_catalog(index, max_cells)
-    if found is None:
-        return None
-    shared, term_ids = found
-    spark = profiles.sparkSession
-    prof = _dense_vectors(profiles, term_ids, "user_id")
-    rated = r_sig.groupBy("user_id").agg(
-        F.collect_list("sig_id").alias("r_sig"), F.collect_list("r").alias("r_n")
-    )
-    # Scoring is CPU-bound while its input is small in bytes, so it is spread
-    # over the cluster's cores rather than left to coalescing.
-    spread = spark.sparkContext.defaultParallelism
-    inputs = (
-        users.join(prof, "user_id", "left").join(rated, "user_id", "left").repartition(spread)
-    )
-    keys_of = _dense_scorer()
-
-    def score(batches):
-        import numpy as np
-        import pandas as pd
-
-        c, ids, items, norms = shared.value
-        n_s = len(ids)
-        chunk = max(1, 4_000_000 // n_s)
-        cols = ["user_id", "sig_id", "key", "r", "n_items"]
-        for pdf in batches:
-            for lo in range(0, len(pdf), chunk):
-                part = pdf.iloc[lo:lo + chunk]
-                rated_m = np.zeros((len(part), n_s), dtype=np.float64)
-                for row, (rs, rn) in enumerate(zip(part["r_sig"], part["r_n"])):
-                    if rs is not None and len(rs):
-                        at = np.searchsorted(ids, np.asarray(rs, dtype=np.int64))
-                        rated_m[row, at] = np.asarray(rn, dtype=np.float64)
-                key = keys_of(part, c, norms)
-                avail = np.where(key > 0, items[None, :] - rated_m, 0.0)
-                order = np.argsort(-key, axis=1, kind="stable")
-                ks = np.take_along_axis(key, order, axis=1)
-                av = np.take_along_axis(avail, order, axis=1)
-                before = np.cumsum(av, axis=1) - av
-                new_level = np.ones_like(ks, dtype=bool)
-                new_level[:, 1:] = ks[:, 1:] != ks[:, :-1]
-                start = np.maximum.accumulate(
-                    np.where(new_level, np.arange(n_s)[None, :], 0), axis=1
-                )
-                above = np.take_along_axis(before, start, axis=1)
-                keep = (above < k) & (ks > 0) & (av > 0)
-                rows, cols_at = np.nonzero(keep)
-                sig_at = order[rows, cols_at]
-                users_b = part["user_id"].to_numpy()
-                yield pd.DataFrame({
-                    "user_id": users_b[rows],
-                    "sig_id": ids[sig_at],
-                    "key": ks[rows, cols_at],
-                    "r": rated_m[rows, sig_at].astype(np.int64),
-                    "n_items": items[sig_at].astype(np.int64),
-                })[cols]
-                short = avail.sum(axis=1) < k
-                if short.any():
-                    m = int(short.sum())
-                    yield pd.DataFrame({
-                        "user_id": users_b[short],
-                        "sig_id": pd.array([None] * m, dtype="Int64"),
-                        "key": pd.array([None] * m, dtype="Float64"),
-                        "r": pd.array([None] * m, dtype="Int64"),
-                        "n_items": pd.array([None] * m, dtype="Int64"),
-                    })[cols]
-
-    # Materialised once: both the candidates and the users to fill read it.
-    scored = inputs.mapInPandas(
-        score, "user_id long, sig_id long, key double, r long, n_items long"
-    ).checkpoint()
-    kept = scored.where(F.col("sig_id").isNotNull())
-    fill = scored.where(F.col("sig_id").isNull()).select("user_id")
-    return kept, fill
+    scored = vectors.withColumn("key", query_key(query))
+    if drop == "self":
+        scored = scored.where(F.col("line_no") != query.line_no)
+    order = [F.col("key").desc(), F.col("line_no")]
+    dropped = 1 if drop == "first" else 0
+    # At most k + 1 rows are left to be numbered.
+    best = scored.orderBy(*order).limit(k + dropped)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)) - dropped)
+    return ranked.where(F.col("rank") > 0).withColumn("score", F.sqrt("key"))
 
 
 def recommend_for_profiles(
-    vectors: DataFrame,
-    profiles: DataFrame,
-    rated: DataFrame,
-    k: int = 19,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    max_dense_cells: int = MAX_DENSE_CELLS,
+    vectors: DataFrame, profiles: DataFrame, rated: DataFrame, k: int = 19, attributes: Sequence[str] = ()
 ) -> DataFrame:
     """Top k unrated catalog items per user by cosine with the user's profile.
 
-    ``vectors``: the catalog (line_no, counts, nn, sig).
+    ``vectors``: the catalog (line_no, counts, nn, sig and ``attributes``).
     ``profiles``: user_id, term, n (the summed token counts of the user's items).
     ``rated``: user_id, line_no of the items each user has rated (excluded).
-    Returns user_id, rank (1..k), line_no, key, score.
-
-    Every user is scored against every signature: densely in numpy when the
-    signature-by-term matrix fits ``max_dense_cells``, else through the
-    salted term join.  Signatures are kept per user while fewer than k
-    unrated items lie at strictly better score levels; each kept signature
-    contributes its first ``k + r`` items (r = the user's rated items in it),
-    so at least k unrated ones.  Users with fewer than k positive unrated
-    items are filled with the first unrated items of the catalog at score 0:
-    the first ``R + 2k`` lines (R = the user's rated items) always hold k
-    of them, since every positive item there is rated or one of fewer than
-    k positive unrated ones.
+    Returns user_id, rank (1..k), line_no, the attributes, key and score.
+
+    Signatures are kept per user while fewer than k unrated items lie at
+    strictly better scores; each kept signature contributes its first ``k +
+    r`` items (r = the user's rated items in it), so at least k unrated ones.
+    Users with fewer than k positive unrated items are filled with the first
+    unrated items of the catalog at score 0: the first ``R + 2k`` lines (R =
+    the user's rated items) always hold k of them, since every positive item
+    there is rated or one of fewer than k positive unrated ones.
     """
-    index = build_index(vectors, 1)
-    items = vectors.select("line_no", "sig").join(index.sigs.select("sig", "sig_id", "n_items"), "sig")
+    sigs = build_signatures(vectors)
+    items = vectors.select("sig", "line_no", F.struct("line_no", *attributes).alias("item")).join(
+        sigs.select("sig", "sig_id", "n_items"), "sig"
+    )
     in_sig = with_row_index(items, ["line_no"], "_rm_r", group_by=["sig_id"]).select(
-        "sig_id", (F.col("_rm_r") + 1).alias("rank_in_sig"), "line_no"
+        "sig_id", (F.col("_rm_r") + 1).alias("rank_in_sig"), "line_no", "item"
+    )
+    order = with_row_index(items.select("line_no", "item"), ["line_no"], "_rm_g").select(
+        (F.col("_rm_g") + 1).alias("grank"), "line_no", "item"
     )
-    order = with_row_index(vectors.select("line_no"), ["line_no"], "_rm_g").select(
-        (F.col("_rm_g") + 1).alias("grank"), "line_no"
+    cells = profiles.groupBy("user_id").agg(
+        F.collect_list(F.struct("term", "n")).alias("counts"), F.sum(F.col("n") * F.col("n")).alias("nn")
     )
-    users = rated.select("user_id").distinct()
-    rated_sig = rated.join(items.select("line_no", "sig_id"), "line_no")
-    r_sig = rated_sig.groupBy("user_id", "sig_id").agg(F.count(F.lit(1)).alias("r"))
-    r_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r_all"))
-
-    found = _dense_profile_candidates(index, profiles, r_sig, users, k, max_dense_cells)
-    if found is None:
-        found = _joined_profile_candidates(index, profiles, r_sig, users, k, salt_buckets)
-    kept, fill = found
+    left_out = (
+        rated.join(items.select("line_no", "sig_id"), "line_no")
+        .groupBy("user_id", "sig_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("user_id").agg(F.collect_list(F.struct("sig_id", "n")).alias("rated"), F.sum("n").alias("n_rated"))
+    )
+    users = left_out.join(cells, "user_id", "left").withColumnRenamed("user_id", "qid").checkpoint()
+    with_tokens = users.where("nn > 0").select("qid", "counts", "nn", "rated")
+    scored = score_blocks(with_tokens, sigs.drop("sig"), enough_items(k)).checkpoint()
+    by_key = Window.partitionBy("qid").orderBy(F.col("key").desc())
+    to_here = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    here = Window.partitionBy("qid", "key")
+    kept = scored.withColumn("better", F.sum("available").over(to_here) - F.sum("available").over(here)).where(
+        (F.col("better") < k) & (F.col("available") > 0)
+    )
+    last = F.least(F.col("available") + F.col("rated"), F.col("rated") + k)
     positive = (
-        kept.withColumn(
-            "rank_in_sig",
-            F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("n_items"), F.col("r") + k))),
-        )
+        kept.select("qid", "sig_id", "key", F.explode(F.sequence(F.lit(1).cast("long"), last)).alias("rank_in_sig"))
         .join(in_sig, ["sig_id", "rank_in_sig"])
-        .select("user_id", "line_no", "key")
+        .select("qid", "line_no", "key", "item")
     )
+    found = scored.groupBy("qid").agg(F.sum("available").alias("n_found"))
+    short = users.join(found, "qid", "left").where(F.coalesce("n_found", F.lit(0)) < k)
     zero = (
-        fill.join(r_user, "user_id")
-        .withColumn("grank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("r_all") + 2 * k)))
+        short.select("qid", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_rated") + 2 * k)).alias("grank"))
         .join(order, "grank")
-        .select("user_id", "line_no", F.lit(0.0).alias("key"))
+        .select("qid", "line_no", F.lit(0.0).alias("key"), "item")
     )
-    cands = (
+    candidates = (
         positive.unionByName(zero)
+        .withColumnRenamed("qid", "user_id")
         .join(rated.select("user_id", "line_no"), ["user_id", "line_no"], "left_anti")
-        .repartition("user_id")
-        .groupBy("user_id", "line_no")
+        .groupBy("user_id", "item")
         .agg(F.max("key").alias("key"))
     )
-    best = Window.partitionBy("user_id").orderBy(F.col("key").desc(), F.col("line_no"))
+    best = Window.partitionBy("user_id").orderBy(F.col("key").desc(), F.col("item.line_no"))
     return (
-        cands.withColumn("rank", F.row_number().over(best))
+        candidates.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
-        .select("user_id", "rank", "line_no", "key", F.sqrt("key").alias("score"))
+        .select("user_id", "rank", "item.*", "key", F.sqrt("key").alias("score"))
     )

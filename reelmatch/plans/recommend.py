@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.text import token_counts, word_tokens
 from reelmatch.operators import features, profile
-from reelmatch.operators.clean import clean_catalog, notebook_catalog, prepare_catalog
+from reelmatch.operators.clean import clean_catalog, drop_missing, drop_sentinel, notebook_catalog, prepare_catalog
 from reelmatch.operators.evaluate import precision_at_k as evaluate_precision
 from reelmatch.operators.evaluate import precision_summary, tag_histogram
 from reelmatch.operators.features import sample_grid, seeded_pick, with_vectors
 from reelmatch.operators.ordering import with_row_index
 from reelmatch.operators.ratings import valid_rating
+from reelmatch.operators.blocks import every_signature, score_blocks
 from reelmatch.operators.topk import (
+    NOTHING_RATED,
     build_index,
+    build_signatures,
+    query_key,
+    recommend_for_item,
     recommend_for_profiles,
     recommend_for_queries,
-    score_pairs,
+    signature_lists,
 )
 from reelmatch.session import ensure_checkpoint_dir, fresh_path
 from reelmatch.sources.tables import read_movies, read_ratings, read_title_requests
@@ -231,34 +236,40 @@ def query_item(catalog: DataFrame, title: str | None) -> DataFrame:
     return rows.orderBy("line_no").limit(1)
 
 
-def _one_query(catalog: DataFrame, title: str | None) -> DataFrame:
-    return query_item(catalog, title).select(F.col("line_no").alias("query_line"), "sig")
-
+def recommend_in(
+    catalog: DataFrame, title: str | None, k: int = K, drop: str = "first", candidates: DataFrame | None = None
+) -> DataFrame:
+    """The k items most like one title in ``catalog`` (vectors included), in one pass over it.
 
-def _attach(recs: DataFrame, catalog: DataFrame, cols: list[str]) -> DataFrame:
-    return recs.join(catalog.select("line_no", *[c for c in cols if c != "line_no"]), "line_no")
+    The title's item is looked up in ``candidates``, by default the catalog:
+    rows before repeated titles are removed give the same item without a shuffle.
+    """
+    query = query_item(catalog if candidates is None else candidates, title).first()
+    columns = ["rank", "line_no", "movie_id", "title", "genres", "score"]
+    if query is None:
+        return catalog.where(F.lit(False)).withColumns({"rank": F.lit(1), "score": F.lit(0.0)}).select(*columns)
+    return recommend_for_item(catalog, query, k, drop).select(*columns)
 
 
-def recommend_in(catalog: DataFrame, title: str | None, k: int = K, drop: str = "first") -> DataFrame:
-    """The k items most like one title in ``catalog`` (vectors included)."""
-    recs = recommend_for_queries(
-        catalog, _one_query(catalog, title), k, drop, salt_buckets=1, dense=False
+def _recommend_cleaned(spark, folder, title, k, drop="first", binary=False) -> DataFrame:
+    """recommend_in over the cleaned catalog."""
+    movies = read_movies(spark, folder)
+    cleaned, eligible = (
+        with_vectors(rows, binary=binary) for rows in (clean_catalog(movies), drop_sentinel(drop_missing(movies)))
     )
-    return _attach(recs, catalog, ["movie_id", "title", "genres"])
+    return recommend_in(cleaned, title, k, drop, eligible)
 
 
 def recommend(spark: SparkSession, folder: str, title: str | None = None, k: int = K) -> DataFrame:
     """The k cleaned-catalog movies most similar to ``title`` (default: the first title)."""
-    out = recommend_in(cleaned_vectors(spark, folder), title, k, "first")
-    return out.select("rank", "line_no", "movie_id", "title", "genres", "score")
+    return _recommend_cleaned(spark, folder, title, k)
 
 
 def recommend_drop_self(
     spark: SparkSession, folder: str, title: str | None = None, k: int = K
 ) -> DataFrame:
     """The k most similar movies to ``title``, never the title's own item."""
-    out = recommend_in(cleaned_vectors(spark, folder), title, k, "self")
-    return out.select(F.col("rank").cast("int"), "line_no", "movie_id", "title", "genres", "score")
+    return _recommend_cleaned(spark, folder, title, k, "self")
 
 
 def recommend_all_lists(catalog: DataFrame, k: int = K, drop: str = "first") -> DataFrame:
@@ -266,9 +277,8 @@ def recommend_all_lists(catalog: DataFrame, k: int = K, drop: str = "first") ->
     queries = catalog.select(
         F.col("line_no").alias("query_line"), F.col("title").alias("query_title"), "sig"
     )
-    recs = recommend_for_queries(catalog, queries, k, drop)
-    return _attach(recs, catalog, ["title"]).select(
-        "query_line", F.col("rank").cast("int"), "query_title", "line_no", "title", "score"
+    return recommend_for_queries(catalog, queries, k, drop, ["title"]).select(
+        "query_line", "rank", "query_title", "line_no", "title", "score"
     )
 
 
@@ -290,31 +300,19 @@ def requests_recommendations(
     matched = requests.where(F.col("title").isNotNull()).join(
         catalog.select(F.col("title"), F.col("line_no").alias("query_line"), "sig"), "title"
     ).select("request_id", "query_line", "sig")
-    recs = recommend_for_queries(catalog, matched, k, "first")
-    return _attach(recs, catalog, ["movie_id", "title", "genres"]).select(
-        "request_id", F.col("rank").cast("int"), "line_no", "movie_id", "title", "genres", "score"
+    return recommend_for_queries(catalog, matched, k, "first", ["movie_id", "title", "genres"]).select(
+        "request_id", "rank", "line_no", "movie_id", "title", "genres", "score"
     )
 
 
 def similarity_row_in(catalog: DataFrame, title: str | None) -> DataFrame:
     """Score one title against every catalog item, zeros included, with its rank."""
-    index = build_index(catalog, 1)
-    q = query_item(catalog, title).join(index.sigs.select("sig", "sig_id"), "sig")
-    q_terms = q.select(F.col("sig_id").alias("qid"), "nn").join(
-        index.terms.withColumnRenamed("sig_id", "qid"), "qid"
-    )
-    c_terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
-    pairs = score_pairs(q_terms, c_terms, salt_buckets=1).join(
-        index.sigs.select("sig_id", "sig"), "sig_id"
+    query = query_item(catalog, title).first()
+    # An unknown title has no row at all.
+    scored = catalog.where(F.lit(False)).withColumn("key", F.lit(0.0)) if query is None else (
+        catalog.withColumn("key", query_key(query))
     )
-    # One query: its key per signature, looked up by every item of the catalog.
-    scored = catalog.select("line_no", "title", "sig").join(
-        pairs.select("sig", "key"), "sig", "left"
-    ).withColumn("key", F.coalesce("key", F.lit(0.0)))
-    if not q.take(1):
-        # An unknown title has no row at all.
-        scored = scored.limit(0)
-    ranked = with_row_index(scored, [F.col("key").desc(), F.col("line_no")], "rank")
+    ranked = with_row_index(scored.select("line_no", "title", "key"), [F.col("key").desc(), F.col("line_no")], "rank")
     return ranked.select(
         "line_no", "title", F.sqrt("key").alias("score"), (F.col("rank") + 1).cast("long").alias("rank")
     )
@@ -334,7 +332,7 @@ def set_cosine_recommend(
     spark: SparkSession, folder: str, title: str | None = None, k: int = K
 ) -> DataFrame:
     """The k items most similar to ``title`` by the set formula."""
-    out = recommend_in(cleaned_vectors(spark, folder, binary=True), title, k, "first")
+    out = _recommend_cleaned(spark, folder, title, k, binary=True)
     return out.select("rank", "line_no", "title", "genres", "score")
 
 
@@ -347,8 +345,7 @@ def _requested_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _title_lists(catalog: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
-    recs = recommend_for_queries(catalog, queries, k, "first")
-    return _attach(recs, catalog, ["genres"])
+    return recommend_for_queries(catalog, queries, k, "first", ["genres"])
 
 
 def recommendation_genre_histogram(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
@@ -368,9 +365,15 @@ def precision_at_k(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
 
 
 def catalog_precision_summary(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    """Mean precision at k with every cleaned title as the query."""
-    lists = recommend_all_lists(cleaned_vectors(spark, folder), k)
-    return precision_summary(evaluate_precision(lists, ["query_line"]))
+    """Mean precision at k with every cleaned title as the query.
+
+    Titles with equal tokens have equal lists, so each list is judged once and
+    counts for all of its titles.
+    """
+    index = build_index(cleaned_vectors(spark, folder), k + 1)
+    lists = signature_lists(index, index.sigs).select("sig", F.explode(F.slice("list", 2, k)).alias("entry"))
+    per_list = evaluate_precision(lists.select("sig", F.col("entry.key").alias("score")), ["sig"])
+    return precision_summary(per_list.join(index.sigs.select("sig", "n_items"), "sig"), "n_items")
 
 
 def recommend_all_approx(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
@@ -409,16 +412,17 @@ def raw_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return with_vectors(read_movies(spark, folder)).checkpoint()
 
 
-def _first_title(movies: DataFrame) -> DataFrame:
-    """The title on the smallest line (no row when that title is null), as ``wanted``."""
-    first = movies.orderBy("line_no").limit(1)
-    return first.select(F.col("title").alias("wanted")).where(F.col("wanted").isNotNull())
-
+def _recommend_first_title(catalog: DataFrame, movies: DataFrame, title: str | None, k: int) -> DataFrame:
+    """recommend_in for ``title``, by default the title on the smallest line of ``movies``.
 
-def _wanted(spark: SparkSession, movies: DataFrame, title: str | None) -> DataFrame:
+    There are no rows when that title is null.
+    """
     if title is None:
-        return _first_title(movies)
-    return spark.createDataFrame([(title,)], "wanted string")
+        first = movies.orderBy("line_no").select("title").first()
+        if first is None or first.title is None:
+            return recommend_in(catalog.where(F.lit(False)), None, k)
+        title = first.title
+    return recommend_in(catalog, title, k)
 
 
 def _query_by_title(catalog: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -444,10 +448,7 @@ def batch_recommend_titles(
     vocabulary and the matrix shape are written as side outputs.
     """
     movies = read_movies(spark, folder)
-    catalog = raw_vectors(spark, folder)
-    queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
-    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1, dense=False)
-    out = _attach(recs, catalog, ["title"]).select("rank", "line_no", "title")
+    out = _recommend_first_title(with_vectors(movies), movies, title, k).select("rank", "line_no", "title")
     root = out_path or fresh_path(spark, "batch_recommend_titles")
     profile.value_counts(movies, "genres").write.parquet(f"{root}/genre_value_counts")
     features.vocabulary(movies).write.parquet(f"{root}/vocabulary")
@@ -467,9 +468,8 @@ def picker_recommend_titles(spark: SparkSession, folder: str, k: int = K) -> Dat
     queries = requests.select("request_id", "title").join(index, "title").select(
         "request_id", "query_line", "sig"
     )
-    recs = recommend_for_queries(catalog, queries, k, "first")
-    return _attach(recs, catalog, ["title"]).select(
-        "request_id", F.col("rank").cast("int"), "line_no", "title"
+    return recommend_for_queries(catalog, queries, k, "first", ["title"]).select(
+        "request_id", "rank", "line_no", "title"
     )
 
 
@@ -497,9 +497,7 @@ def notebook_recommend_report(
     features.one_row(before, after).write.parquet(f"{root}/row_counts")
     features.term_matrix_shape(catalog).write.parquet(f"{root}/matrix_shape")
     features.term_matrix_sample(catalog).write.parquet(f"{root}/matrix_sample")
-    queries = _query_by_title(catalog, _wanted(spark, movies, title)).drop("title")
-    recs = recommend_for_queries(catalog, queries, k, "first", salt_buckets=1, dense=False)
-    return _attach(recs, catalog, ["title", "genres"]).select("rank", "title", "genres")
+    return _recommend_first_title(catalog, movies, title, k).select("rank", "title", "genres")
 
 
 def cosine_pairs_in(catalog: DataFrame, salt_buckets: int = 16) -> DataFrame:
@@ -509,11 +507,11 @@ def cosine_pairs_in(catalog: DataFrame, salt_buckets: int = 16) -> DataFrame:
     items of both signatures; the expansion on the second side is salted so
     that a signature shared by many items is spread over many tasks.
     """
-    index = build_index(catalog, 1)
-    terms = index.terms.join(index.sigs.select("sig_id", "nn"), "sig_id")
-    pairs = score_pairs(terms.withColumnRenamed("sig_id", "qid"), terms, salt_buckets)
+    sigs = build_signatures(catalog)
+    queries = sigs.select(F.col("sig_id").alias("qid"), "counts", "nn", F.expr(NOTHING_RATED))
+    pairs = score_blocks(queries, sigs.drop("sig"), every_signature).select("qid", "sig_id", "key")
     items = catalog.select("line_no", "title", "genres", "sig").join(
-        index.sigs.select("sig", "sig_id"), "sig"
+        sigs.select("sig", "sig_id"), "sig"
     )
     left = pairs.join(
         items.select(F.col("sig_id").alias("qid"), F.col("line_no").alias("line_a"),
@@ -610,7 +608,6 @@ def user_profile_recommend(spark: SparkSession, folder: str, k: int = K) -> Data
     profiles = rated.join(cells, "line_no").groupBy("user_id", F.col("c.term").alias("term")).agg(
         F.sum("c.n").alias("n")
     )
-    recs = recommend_for_profiles(catalog, profiles, rated, k)
-    return recs.join(catalog.select("line_no", "movie_id"), "line_no").select(
-        "user_id", F.col("rank").cast("int"), "line_no", "movie_id", "score"
+    return recommend_for_profiles(catalog, profiles, rated, k, ["movie_id"]).select(
+        "user_id", "rank", "line_no", "movie_id", "score"
     )

@@ -8,9 +8,12 @@ the cluster decides where shared state lives.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # Settings the operators are designed around: adaptive execution re-plans
@@ -59,3 +62,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/reelmatch/{name}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Operators that run Python functions call this first, so that clusters need
+    no installation of their own.  Spark copies the archive to each executor.
+    """
+    package = Path(__file__).resolve().parent
+    archive = f"{package.name}.zip"
+    if not Path(SparkFiles.get(archive)).exists():
+        base = Path(tempfile.mkdtemp()) / package.name
+        spark.sparkContext.addPyFile(shutil.make_archive(str(base), "zip", package.parent, package.name))

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from reelmatch.operators import ratings as R
 from reelmatch.operators.clean import clean_catalog, drop_missing, drop_sentinel, keep_first
 from reelmatch.operators.features import with_vectors
-from reelmatch.plans.recommend import K, recommend_all_lists
+from reelmatch.operators.topk import recommend_for_queries
+from reelmatch.plans.recommend import K
 from reelmatch.session import fresh_path
 from reelmatch.sources.tables import finished_write, folder_names, read_movies, stream_table, table_path
 
@@ -60,11 +61,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def serving_lists(catalog: DataFrame, k: int = K) -> DataFrame:
     """Recommendation lists keyed by query title, ready for a stream-static join."""
-    lists = recommend_all_lists(catalog, k)
-    attrs = catalog.select("line_no", "movie_id", "genres")
-    return lists.join(attrs, "line_no").select(
-        "query_title", "rank", "movie_id", "title", "genres", "score"
-    )
+    queries = catalog.select(F.col("line_no").alias("query_line"), F.col("title").alias("query_title"), "sig")
+    lists = recommend_for_queries(catalog, queries, k, attributes=["movie_id", "title", "genres"])
+    return lists.select("query_title", "rank", "movie_id", "title", "genres", "score")
 
 
 def serve_requests(
