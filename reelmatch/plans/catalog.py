@@ -7,11 +7,12 @@ also write it as a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmatch.operators import clean, features, profile
 from reelmatch.operators.ordering import range_chunks
+from reelmatch.operators.spelling import near_names, normal_form
 from reelmatch.session import fresh_path
 from reelmatch.sources.tables import read_movies, read_title_requests
 
@@ -193,6 +194,38 @@ def resolve_request_titles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_titles(requests: DataFrame, catalog: DataFrame, most: int = 5) -> DataFrame:
+    """The catalog items that requested titles without an exact match probably mean.
+
+    Titles are compared in lower case and with single spaces, and may differ by
+    two edits.  Returns requested_title, rank (by distance, then line_no),
+    line_no, movie_id, title, distance and n_requests.
+    """
+    asked = requests.where("title is not null").groupBy(F.col("title").alias("requested_title")).agg(
+        F.count("*").alias("n_requests")
+    )
+    unknown = asked.join(catalog.select(F.col("title").alias("requested_title")), "requested_title", "left_anti").select(
+        "*", normal_form(F.col("requested_title")).alias("asked")
+    )
+    # More items of equal spelling than can be suggested are not needed.
+    items = catalog.withColumn("known", normal_form(F.col("title")))
+    same = Window.partitionBy("known").orderBy("line_no")
+    first_items = items.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= most)
+    near = near_names(
+        unknown.select(F.col("asked").alias("name")).distinct(), items.select(F.col("known").alias("name")).distinct()
+    )
+    found = unknown.join(near, "asked").join(first_items.select("known", "line_no", "movie_id", "title"), "known")
+    order = Window.partitionBy("requested_title").orderBy("distance", "line_no")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "requested_title", "rank", "line_no", "movie_id", "title", "distance", "n_requests"
+    )
+
+
+def request_title_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggestions for every requested title that names no cleaned catalog item."""
+    return suggest_titles(read_title_requests(spark, folder), _cleaned(spark, folder))
+
+
 def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_catalog(read_movies(spark, folder))
 
