@@ -589,6 +589,12 @@ SELECT user_id, rank::INT AS rank, line_no, movie_id, round(sqrt(key), 6) AS sco
 """
 
 
+def genre_profiles(rated: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The summed token counts of each user's rated items: user_id, term, n."""
+    cells = catalog.select("line_no", F.explode("counts").alias("c"))
+    return rated.join(cells, "line_no").groupBy("user_id", F.col("c.term").alias("term")).agg(F.sum("c.n").alias("n"))
+
+
 def user_profile_recommend(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """Content-based recommendations per user from the genres of the movies they rated.
 
@@ -604,10 +610,6 @@ def user_profile_recommend(spark: SparkSession, folder: str, k: int = K) -> Data
         .select("user_id", "line_no")
         .checkpoint()
     )
-    cells = catalog.select("line_no", F.explode("counts").alias("c"))
-    profiles = rated.join(cells, "line_no").groupBy("user_id", F.col("c.term").alias("term")).agg(
-        F.sum("c.n").alias("n")
-    )
-    return recommend_for_profiles(catalog, profiles, rated, k, ["movie_id"]).select(
+    return recommend_for_profiles(catalog, genre_profiles(rated, catalog), rated, k, ["movie_id"]).select(
         "user_id", "rank", "line_no", "movie_id", "score"
     )
