@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
-
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch import session
 from reelmatch.session import ensure_checkpoint_dir, fresh_path
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS_AT_ONCE = 3_000
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers.
+    """Prepare the session for operators that run Python functions on texts.
 
-    Operators that run Python functions call this first, so that clusters need
-    no installation of their own.  Spark copies the archive to each executor.
+    Makes this package importable in the workers, and keeps the batches they
+    get small, as the usual 10,000 long texts take much memory.  A limit that
+    the session was started with stays.
     """
-    package = Path(__file__).resolve().parents[1]
-    archive = f"{package.name}.zip"
-    if not Path(SparkFiles.get(archive)).exists():
-        base = Path(tempfile.mkdtemp()) / package.name
-        made = shutil.make_archive(str(base), "zip", package.parent, package.name)
-        spark.sparkContext.addPyFile(made)
+    session.ship_package(spark)
+    if not spark.sparkContext.getConf().contains(BATCH_LIMIT):
+        spark.conf.set(BATCH_LIMIT, ROWS_AT_ONCE)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
