@@ -1,9 +1,9 @@
 """Profiling: schema, missing values, numeric summaries, distinct values, frequencies.
 
 Every summary is an aggregate with partial (map-side) combining.  Exact
-quartiles are read from a distributed sort (see ``ordering.with_row_index``)
-instead of a per-group in-memory percentile buffer, so a column with
-billions of distinct values does not have to fit in one task; the
+quartiles come from running counts over distinct values, which are spread by
+range, so neither a column with billions of distinct values nor a value in
+most of the rows has to fit in one task; the
 approximate variant uses ``percentile_approx`` with a bounded sketch.
 """
 
@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, FractionalType, IntegralType
 
 from reelmatch.operators.ordering import with_row_index
+from reelmatch.session import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -110,6 +111,40 @@ def _all_columns(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string")
 
 
+def _values_at(long: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """The values of ``v`` at the places ``wanted`` in each group's sorted rows: keys, _rm_n, idx and v.
+
+    ``wanted`` is an array of places from 0, in terms of ``_rm_n``, the
+    group's number of rows.  Equal values are counted before they are sorted,
+    so a value that fills most of a table takes one row.  Running counts are
+    taken over ranges of values first, and then only within the ranges that
+    hold a wanted place.
+    """
+    ensure_checkpoint_dir(long.sparkSession)
+    counts = long.groupBy(*keys, "v").agg(F.count("*").alias("_rm_rows"))
+    ranged = counts.repartitionByRange(*keys, "v").withColumn("_rm_range", F.spark_partition_id()).checkpoint()
+
+    def ends(window: WindowSpec, rows: str) -> Column:
+        return F.sum(rows).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def within(end: Column, rows: str) -> Column:
+        return F.filter("_rm_wanted", lambda place: (place < end) & (place >= end - F.col(rows)))
+
+    group = Window.partitionBy(*keys)
+    ranges = ranged.groupBy(*keys, "_rm_range").agg(F.sum("_rm_rows").alias("_rm_size"))
+    chosen = (
+        ranges.withColumns({"_rm_n": F.sum("_rm_size").over(group), "_rm_end": ends(group.orderBy("_rm_range"), "_rm_size")})
+        .withColumn("_rm_wanted", wanted)
+        .withColumn("_rm_wanted", within(F.col("_rm_end"), "_rm_size"))
+        .where(F.size("_rm_wanted") > 0)
+    )
+    by_value = Window.partitionBy(*keys, "_rm_range").orderBy("v")
+    inside = ranged.join(chosen, [*keys, "_rm_range"]).withColumn(
+        "_rm_to", F.col("_rm_end") - F.col("_rm_size") + ends(by_value, "_rm_rows")
+    )
+    return inside.select(*keys, "_rm_n", "v", F.explode(within(F.col("_rm_to"), "_rm_rows")).alias("idx"))
+
+
 def describe_numeric(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
@@ -118,14 +153,11 @@ def describe_numeric(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """
     long = _union_all([_long_numeric(df, t) for t, df in frames])
     stats = _basic_stats(long)
-    ranked = with_row_index(
-        long, ["v"], "idx", group_by=["table_name", "column_name"], size_col="_rm_n"
-    )
     pos = [F.lit(p) * (F.col("_rm_n") - 1) for p in QUARTILES]
-    wanted = F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos])
-    picks = ranked.where(F.array_contains(wanted, F.col("idx"))).groupBy(
-        "table_name", "column_name", "_rm_n"
-    ).agg(F.map_from_entries(F.collect_list(F.struct("idx", "v"))).alias("_rm_at"))
+    wanted = F.array_distinct(F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos]))
+    picks = _values_at(long, ["table_name", "column_name"], wanted).groupBy("table_name", "column_name", "_rm_n").agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", "v"))).alias("_rm_at")
+    )
 
     def quantile(p: float):
         x = F.lit(p) * (F.col("_rm_n") - 1)
