@@ -246,19 +246,33 @@ def term_matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
     return features.term_matrix_shape(_cleaned(spark, folder))
 
 
-def term_matrix_wide(spark: SparkSession, folder: str, max_terms: int = 1000) -> DataFrame:
+def _terms(items: DataFrame) -> list[str]:
+    """All terms in order.  They become column names, so the driver has to know them."""
+    return [row.term for row in features.vocabulary(items).orderBy("term_id").toLocalIterator()]
+
+
+def term_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Dense item-term matrix: line_no, title and one ``t_<term>`` column per term.
 
-    The term list becomes the column list, so it is gathered to the driver;
-    it is checked against ``max_terms`` first.
+    For thousands of terms, :func:`write_term_matrix` stores narrower tables.
     """
     items = _cleaned(spark, folder)
-    vocab = features.vocabulary(items)
-    n_terms = vocab.count()
-    if n_terms > max_terms:
-        raise ValueError(f"{n_terms} terms exceed max_terms={max_terms}")
-    terms = [r["term"] for r in vocab.orderBy("term_id").collect()]
-    return features.term_matrix_wide(items, terms)
+    return features.term_matrix_wide(items, _terms(items))
+
+
+def write_term_matrix(items: DataFrame, path: str, width: int = 500) -> DataFrame:
+    """Store the dense item-term matrix of ``items`` in groups of ``width`` columns under ``path``.
+
+    Every group is a table with line_no, title and its ``t_<term>`` columns.
+    Returns the list of terms and tables (term, table), which is stored as ``parts``.
+    """
+    terms = _terms(items)
+    tables = {start: f"{path}/columns-{start:06d}" for start in range(0, len(terms), width)}
+    for start, table in tables.items():
+        features.term_matrix_wide(items, terms[start : start + width]).write.parquet(table)
+    listed = [(term, tables[i - i % width]) for i, term in enumerate(terms)]
+    items.sparkSession.createDataFrame(listed, "term string, table string").write.parquet(f"{path}/parts")
+    return items.sparkSession.read.parquet(f"{path}/parts")
 
 
 def genre_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
