@@ -187,7 +187,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_ranking_plans_stay_on_the_jvm(spark, sf001):
+def test_ranking_plans_have_no_cross_joins_or_column_functions_in_python(spark, sf001):
     for df in (
         recommend.recommend_all_lists(recommend.cleaned_vectors(spark, sf001)),
         recommend.recommend(spark, sf001),
