@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelmatch.operators import ratings as R
 from reelmatch.session import fresh_path
+from reelmatch.sources.bucket_table import BucketTable
 from reelmatch.sources.tables import read_movies, read_ratings
 
 _VALID_LIST = ", ".join(str(v) for v in R.VALID_RATINGS)
@@ -50,9 +51,10 @@ def ingest(
     ratings: DataFrame, movies: DataFrame, clean_path: str, quarantine_path: str
 ) -> DataFrame:
     """Write the distinct valid rows to ``clean_path`` and the rejects to ``quarantine_path``."""
-    flagged = R.flag_ratings(ratings, movies)
-    R.clean_rows(flagged).write.parquet(clean_path)
-    R.quarantine_rows(flagged).write.parquet(quarantine_path)
+    checked = R.checked_rows(ratings, movies).persist(StorageLevel.DISK_ONLY)
+    R.clean_rows(checked).write.parquet(clean_path)
+    R.quarantine_rows(checked).write.parquet(quarantine_path)
+    checked.unpersist()
     return ratings.sparkSession.read.parquet(clean_path)
 
 
@@ -67,8 +69,7 @@ def ratings_ingest(spark: SparkSession, folder: str, out_path: str | None = None
 
 def ratings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rejected feed rows, the first check each fails, and their copies."""
-    flagged = R.flag_ratings(read_ratings(spark, folder), read_movies(spark, folder))
-    return R.quarantine_rows(flagged)
+    return R.quarantine_rows(R.checked_rows(read_ratings(spark, folder), read_movies(spark, folder)))
 
 
 def merge_latest(
@@ -76,21 +77,28 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``feed`` into the current-ratings table at ``table_root``.
 
-    The table keeps the distinct valid versions of every (user, movie), in
-    one partition per feed.  A merge appends only versions the table does
-    not hold yet, so a rerun of the same feed adds nothing and feeds can
-    arrive in any order; nothing stored is rewritten or removed.  Returns
-    the current rating per (user, movie).
+    The table is keyed by user and movie.  Its part ``current`` has one row per
+    key; ``versions`` has every distinct valid row ever fed, with the feed that
+    brought it, so that repeats are known.  A merge rewrites the current rows
+    of only those buckets for which the feed has something new.  Feeding the
+    same rows again changes nothing, and feeds can arrive in any order.
+    Returns the current rating per (user, movie).
     """
-    versions = f"{table_root}/versions"
+    table = BucketTable(spark, table_root, ["user_id", "movie_id"])
     fresh = R.valid_versions(feed).distinct()
-    try:
-        stored = spark.read.parquet(versions).drop("feed_id")
-        fresh = fresh.join(stored, R.FEED_COLUMNS, "left_anti")
-    except AnalysisException:
-        pass
-    fresh.withColumn("feed_id", F.lit(feed_id)).write.mode("append").partitionBy("feed_id").parquet(versions)
-    return R.latest_ratings(spark.read.parquet(versions).drop("feed_id"))
+    if table.files:
+        stored = table.read("versions", table.touched(fresh))
+        if stored is not None:
+            fresh = fresh.join(stored, R.FEED_COLUMNS, "left_anti")
+    added = table.write("versions", fresh.withColumn("feed_id", F.lit(feed_id)))
+    if added:
+        summaries = R.summarize_versions(table.read_files(added))
+        earlier = table.read("current", {files.bucket for files in added})
+        if earlier is not None:
+            summaries = R.merge_summaries(earlier.unionByName(summaries))
+        table.commit(replaced=table.write("current", summaries), added=added)
+    current = table.read("current")
+    return R.latest_ratings(fresh) if current is None else R.current_ratings(current)
 
 
 def ratings_upsert_latest(

@@ -8,12 +8,12 @@ checkpoint folder, so a stopped job resumes where it left off:
   every micro-batch land exactly once;
 * ratings are validated per micro-batch and appended, minus the rows the
   table already holds, so a batch re-run after a failure adds nothing twice;
-* catalog rows are merged per micro-batch into a new snapshot of the
-  cleaned catalog (``v=N``), built from snapshot ``N-1``; a re-run of batch N
-  finds a finished snapshot in place.
+* catalog rows are merged per micro-batch into a table keyed by title, of
+  which only the buckets with changed titles are written; a batch re-run after
+  a failure finds its titles in place.
 
-Snapshots and recommendation lists are written to a new folder per attempt
-and used only when that write has finished.
+Recommendation lists are written to a new folder per attempt and used only
+when that write has finished.
 
 Nothing already stored is rewritten or removed.
 
@@ -25,15 +25,17 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch.operators import ratings as R
-from reelmatch.operators.clean import clean_catalog, drop_missing, drop_sentinel, keep_first
+from reelmatch.operators.clean import clean_catalog, keep_first
 from reelmatch.operators.features import with_vectors
 from reelmatch.operators.topk import recommend_for_queries
 from reelmatch.plans.recommend import K
 from reelmatch.session import fresh_path
+from reelmatch.sources.bucket_table import BucketTable
 from reelmatch.sources.tables import finished_write, folder_names, read_movies, stream_table, table_path
 
 
@@ -47,6 +49,9 @@ RECOMMENDATIONS_SCHEMA = (
 )
 
 
+CATALOG_SCHEMA = "line_no BIGINT, movie_id BIGINT, title STRING, genres STRING"
+
+
 def _run(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -115,20 +120,18 @@ def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        flagged = R.flag_ratings(batch, movies)
-        fresh = R.clean_rows(flagged)
+        checked = R.checked_rows(batch, movies).persist(StorageLevel.DISK_ONLY)
+        fresh = R.clean_rows(checked).withColumn("received_on", F.to_date("received_at"))
         stored = _read_or_none(spark, clean_path)
         if stored is not None:
-            span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-            if span["lo"] is not None:
-                # Exact repeats share received_at, so only stored rows in the
-                # batch's received_at span can repeat a row of the batch.
-                earlier = stored.where(F.col("received_at").between(span["lo"], span["hi"]))
-                fresh = fresh.join(earlier.drop("batch_id"), fresh.columns, "left_anti")
-        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(clean_path)
-        rejected = R.quarantine_rows(flagged).withColumn("batch_id", F.lit(batch_id))
+            span = fresh.agg(F.min("received_on").alias("first"), F.max("received_on").alias("last")).first()
+            if span["first"] is not None:
+                # Exact repeats share received_at, so only the days of the
+                # batch, which are folders of the table, can repeat its rows.
+                earlier = stored.where(F.col("received_on").between(span["first"], span["last"]))
+                fresh = fresh.join(earlier, fresh.columns, "left_anti")
+        fresh.write.mode("append").partitionBy("received_on").parquet(clean_path)
+        rejected = R.quarantine_rows(checked).withColumn("batch_id", F.lit(batch_id))
         seen = _read_or_none(spark, quarantine_path)
         if seen is not None:
             # A re-run of this batch finds its own rows already stored;
@@ -140,6 +143,7 @@ def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: st
             same = [rejected[c].eqNullSafe(prev[f"_rm_{c}"]) for c in cols]
             rejected = rejected.join(prev, same, "left_anti")
         rejected.write.mode("append").partitionBy("batch_id").parquet(quarantine_path)
+        checked.unpersist()
 
     return write_batch
 
@@ -161,35 +165,27 @@ def ratings_stream_ingest(
     stored = _read_or_none(spark, clean_path)
     if stored is None:
         return spark.createDataFrame([], CLEAN_RATINGS_SCHEMA)
-    return stored.drop("batch_id")
-
-
-def catalog_batch_writer(table_path_: str):
-    """A ``foreachBatch`` function that merges one batch into a new catalog snapshot."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if finished_write(spark, f"{table_path_}/v={batch_id}"):
-            return
-        eligible = drop_sentinel(drop_missing(batch, ["title", "genres"])).select(
-            "line_no", "movie_id", "title", "genres"
-        )
-        if batch_id > 0:
-            previous = finished_write(spark, f"{table_path_}/v={batch_id - 1}")
-            if previous:
-                eligible = spark.read.parquet(previous).unionByName(eligible)
-        keep_first(eligible, "title").write.parquet(f"{table_path_}/v={batch_id}/{uuid.uuid4().hex}")
-
-    return write_batch
+    return stored.drop("received_on")
 
 
-def current_catalog(spark: SparkSession, table_path_: str) -> DataFrame | None:
-    """The latest finished snapshot of a streamed catalog table, or None."""
-    versions = [int(name[2:]) for name in folder_names(spark, table_path_) if name.startswith("v=")]
-    for version in sorted(versions, reverse=True):
-        if snapshot := finished_write(spark, f"{table_path_}/v={version}"):
-            return spark.read.parquet(snapshot)
-    return None
+def merge_catalog(spark: SparkSession, rows: DataFrame, table_root: str) -> None:
+    """Merge catalog rows into the cleaned catalog, a table keyed by title; the first line per title stays."""
+    table = BucketTable(spark, table_root, ["title"])
+    changed = clean_catalog(rows).select("line_no", "movie_id", "title", "genres")
+    if table.files:
+        stored = table.read("catalog", table.touched(changed))
+        if stored is not None:
+            known = stored.select(F.col("title").alias("known_title"), F.col("line_no").alias("known_line"))
+            changed = changed.join(
+                known, (F.col("title") == F.col("known_title")) & (F.col("line_no") >= F.col("known_line")), "left_anti"
+            )
+        earlier = table.read("catalog", table.touched(changed))
+        if earlier is not None:
+            # Only titles of buckets that change are written again.
+            changed = keep_first(earlier.unionByName(changed), "title")
+    written = table.write("catalog", changed)
+    if written:
+        table.commit(replaced=written)
 
 
 def catalog_stream_prepare(
@@ -203,6 +199,10 @@ def catalog_stream_prepare(
     root = out_root or fresh_path(spark, "catalog_stream_prepare")
     table = f"{root}/catalog"
     rows = stream_table(spark, source or table_path(folder, "movies"), "movies", max_files_per_trigger)
-    _run(rows.writeStream.foreachBatch(catalog_batch_writer(table)), f"{root}/_checkpoint")
-    current = current_catalog(spark, table)
-    return keep_first(read_movies(spark, folder).limit(0), "title") if current is None else current
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_catalog(batch.sparkSession, batch, table)
+
+    _run(rows.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
+    current = BucketTable(spark, table, ["title"]).read("catalog")
+    return spark.createDataFrame([], CATALOG_SCHEMA) if current is None else current
