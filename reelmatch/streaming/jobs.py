@@ -121,16 +121,17 @@ def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: st
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checked = R.checked_rows(batch, movies).persist(StorageLevel.DISK_ONLY)
-        fresh = R.clean_rows(checked).withColumn("received_on", F.to_date("received_at"))
+        fresh = R.clean_rows(checked).withColumn("received_month", F.trunc("received_at", "month"))
         stored = _read_or_none(spark, clean_path)
         if stored is not None:
-            span = fresh.agg(F.min("received_on").alias("first"), F.max("received_on").alias("last")).first()
+            span = fresh.agg(F.min("received_month").alias("first"), F.max("received_month").alias("last")).first()
             if span["first"] is not None:
-                # Exact repeats share received_at, so only the days of the
+                # Exact repeats share received_at, so only the months of the
                 # batch, which are folders of the table, can repeat its rows.
-                earlier = stored.where(F.col("received_on").between(span["first"], span["last"]))
+                earlier = stored.where(F.col("received_month").between(span["first"], span["last"]))
                 fresh = fresh.join(earlier, fresh.columns, "left_anti")
-        fresh.write.mode("append").partitionBy("received_on").parquet(clean_path)
+        placed = fresh.hint("rebalance", F.col("received_month"))
+        placed.write.mode("append").partitionBy("received_month").parquet(clean_path)
         rejected = R.quarantine_rows(checked).withColumn("batch_id", F.lit(batch_id))
         seen = _read_or_none(spark, quarantine_path)
         if seen is not None:
@@ -165,7 +166,7 @@ def ratings_stream_ingest(
     stored = _read_or_none(spark, clean_path)
     if stored is None:
         return spark.createDataFrame([], CLEAN_RATINGS_SCHEMA)
-    return stored.drop("received_on")
+    return stored.drop("received_month")
 
 
 def merge_catalog(spark: SparkSession, rows: DataFrame, table_root: str) -> None:
