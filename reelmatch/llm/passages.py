@@ -17,7 +17,11 @@ shard of their anchor.  Words are compared as text; hashes only choose where.
 
 Hot passages do not gather in one task.  Of the documents with the same
 passage in a few megabytes of text, only the first one's goes to its shard;
-the others are known to repeat it.
+the others are known to repeat it.  A common phrase between ever different
+words makes many different passages with one anchor.  Such crowded anchors are
+split: each of their windows goes to a shard by the hash of all its words, in a
+second round of the same matching.  So equal windows still meet, and no
+automaton grows with the number of documents.
 
 A null or empty text has no words.  Rows without a doc_id neither lose words
 nor make others lose any; rows with the same doc_id do not affect each other.
@@ -46,12 +50,14 @@ ANCHOR_WORDS = 5
 SHARDS = 256
 # An automaton that has more states is dropped when the next anchor begins.
 STATES = 200_000
+# An anchor with more different passages in BYTES_AT_ONCE of text is crowded,
+# and so is one whose passages need more than STATES.
+CROWD = 50
 ROWS_AT_ONCE = 20_000
 # Texts compared with each other before anything is shuffled.
 BYTES_AT_ONCE = 8 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PASSAGES = "place long, doc_id long, starts array<int>, size int, passage string"
-SPANS = "doc_id long, begins array<int>, ends array<int>"
 
 
 class SuffixAutomaton:
@@ -236,12 +242,38 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield by_document(rows)
 
 
+def _runs(
+    words: pa.Array, starts: np.ndarray, anchors: np.ndarray, rows: np.ndarray, apart: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """Runs of windows with the same anchor: first window, number of words and text; windows ``apart`` stay single."""
+    begins = _group_starts(anchors, rows, starts - np.where(apart, 0, np.arange(len(starts))))
+    sizes = np.diff(np.r_[begins, len(starts)]) + WINDOW_WORDS - 1
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), words.take(pa.array(ragged(starts[begins], sizes)))
+    )
+    return begins, sizes, pc.binary_join(lists, " ").dictionary_encode()
+
+
+def _crowded(anchors: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The anchors that have more than CROWD different passages."""
+    found, counts = np.unique(anchors[np.unique(codes, return_index=True)[1]], return_counts=True)
+    return found[counts > CROWD]
+
+
+def window_place(window: str) -> int:
+    """Where a window of a crowded anchor is matched."""
+    return int(np.uint64(xxhash.xxh64_intdigest(window)).astype(np.int64))
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages around shared anchors: runs of windows with the same anchor.
 
     One row per passage and document, with all places where it starts there.
     ``passage`` is null where an earlier document of the same few megabytes has it.
+    The windows of crowded anchors come one by one, marked ``apart``; a row
+    without doc_id tells the anchor's task that it is crowded.
     """
+    names = ["place", "doc_id", "starts", "size", "passage", "apart"]
     for batch in batches:
         for part in text_chunks(batch.filter(pc.is_valid(batch.column("anchors"))), "text", BYTES_AT_ONCE):
             words, bounds = split_words(part.column("text"))
@@ -255,13 +287,13 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, anchors, rows = starts[chosen], anchors[chosen], rows[chosen]
             if not len(starts):
                 continue
-            begins = _group_starts(anchors, rows, starts - np.arange(len(starts)))
-            sizes = np.diff(np.r_[begins, len(starts)]) + WINDOW_WORDS - 1
-            starts, anchors, rows = starts[begins], anchors[begins], rows[begins]
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), words.take(pa.array(ragged(starts, sizes)))
-            )
-            coded = pc.binary_join(lists, " ").dictionary_encode()
+            apart = np.zeros(len(starts), bool)
+            begins, sizes, coded = _runs(words, starts, anchors, rows, apart)
+            crowded = _crowded(anchors[begins], coded.indices.to_numpy(zero_copy_only=False))
+            if len(crowded):
+                apart = np.isin(anchors, crowded)
+                begins, sizes, coded = _runs(words, starts, anchors, rows, apart)
+            starts, anchors, rows, apart = starts[begins], anchors[begins], rows[begins], apart[begins]
             codes = coded.indices.to_numpy(zero_copy_only=False)
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)[rows]
             order = np.lexsort((ids, codes))
@@ -269,17 +301,24 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head = order[groups]
             known = np.ones(len(groups), bool)
             known[_group_starts(codes[head])] = False
-            places = pa.array((starts - bounds[rows])[order], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.where(known, ids[head], anchors[head].view(np.int64))),
-                    pa.array(ids[head]),
-                    pa.ListArray.from_arrays(pa.array(np.r_[groups, len(order)], pa.int32()), places),
-                    pa.array(sizes[head], pa.int32()),
-                    coded.dictionary.take(pa.array(codes[head], mask=known)),
-                ],
-                ["place", "doc_id", "starts", "size", "passage"],
-            )
+            passages = coded.dictionary.take(pa.array(codes[head], mask=known))
+            places = np.where(known, ids[head], anchors[head].view(np.int64))
+            alone = np.flatnonzero(apart[head] & ~known)
+            places[alone] = [window_place(window) for window in passages.take(pa.array(alone)).to_pylist()]
+            offsets = pa.array(np.r_[groups, len(order)], pa.int32())
+            columns = [
+                pa.array(places),
+                pa.array(ids[head]),
+                pa.ListArray.from_arrays(offsets, pa.array((starts - bounds[rows])[order], pa.int32())),
+                pa.array(sizes[head], pa.int32()),
+                passages,
+                pa.array(apart[head]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            if len(crowded):
+                count = len(crowded)
+                nothing = [pa.nulls(count, column.type) for column in columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(crowded.view(np.int64)), *nothing], names)
 
 
 def spans(matches: list[int]) -> list[tuple[int, int]]:
@@ -294,41 +333,84 @@ def spans(matches: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream passages, sorted by anchor and doc_id, through automata of the earlier ones.
+class _Crowd:
+    """Sends on the windows of a crowded anchor, in ascending order of documents."""
 
-    Passages with different anchors have no window in common, so an automaton
-    may hold many anchors.  A document's passages are added when the next
-    document of the anchor comes; until then there is nothing to match.
+    def __init__(self):
+        self.first: dict[str, int] = {}
+
+    def windows(self, doc_id: int, starts: list[int], passage: str) -> Iterator[tuple]:
+        """A row for each window; of a window that an earlier document had lately, only that it is repeated."""
+        words = passage.split(" ")
+        for at in range(len(words) - WINDOW_WORDS + 1):
+            window = " ".join(words[at : at + WINDOW_WORDS])
+            if len(self.first) > STATES:
+                self.first.clear()
+            repeated = self.first.setdefault(window, doc_id) < doc_id
+            place = doc_id if repeated else window_place(window)
+            yield place, doc_id, [start + at for start in starts], WINDOW_WORDS, None if repeated else window
+
+
+def _match(batches: Iterator[pa.RecordBatch], split: bool = False) -> Iterator[pa.RecordBatch]:
+    """Stream passages, sorted by place and doc_id, through automata of the earlier ones.
+
+    Repeated spans come out as rows without a passage.  Passages with different
+    places have no window in common, so an automaton may hold many places.  A
+    document's passages are added when the next document of the place comes;
+    until then there is nothing to match.  Passages without a new window are
+    not added.
+
+    With ``split`` (the first round) the windows of crowded anchors come out as
+    rows with a passage, to be matched in the second round.
     """
-    automaton, anchor, last, own, added = SuffixAutomaton(), None, None, [], False
-    names = ["doc_id", "begins", "ends"]
+    automaton, crowd = SuffixAutomaton(), None
+    now, last, own, added = None, None, [], False
+    # What the automaton has of this place, and its size before that.
+    held, before = [], 0
     for batch in batches:
         for first in range(0, len(batch), ROWS_AT_ONCE):
-            found = [], [], []
-            for place, doc_id, starts, size, passage in zip(
+            found = []
+            for place, doc_id, starts, size, passage, *apart in zip(
                 *(column.to_pylist() for column in batch.slice(first, ROWS_AT_ONCE).columns), strict=True
             ):
-                if passage is None:
-                    repeated = [(0, size)]
-                else:
-                    if place != anchor:
-                        if len(automaton) > STATES:
-                            automaton = SuffixAutomaton()
-                        own, added = [], False
-                    elif doc_id != last:
-                        for words in own:
-                            automaton.add(words)
-                        own, added = [], True
-                    anchor, last = place, doc_id
-                    own.append(passage.split(" "))
-                    repeated = spans(automaton.matches(own[-1])) if added else []
-                if repeated:
-                    found[0].append(doc_id)
-                    found[1].append([start + begin for start in starts for begin, _ in repeated])
-                    found[2].append([start + end for start in starts for _, end in repeated])
-            kinds = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(found, kinds, strict=True)], names)
+                if doc_id is not None and (passage is None or any(apart)):
+                    found.append((place, doc_id, starts, size, passage))
+                    continue
+                if place != now:
+                    if len(automaton) > STATES:
+                        automaton = SuffixAutomaton()
+                    now, last, own, added, crowd = place, None, [], False, None
+                    held, before = [], len(automaton)
+                if doc_id is None:
+                    crowd = crowd or _Crowd()
+                    continue
+                if split and not crowd and len(automaton) - before > STATES:
+                    automaton, crowd = SuffixAutomaton(), _Crowd()
+                    for row in held:
+                        found.extend(crowd.windows(*row))
+                    held = []
+                if crowd:
+                    found.extend(crowd.windows(doc_id, starts, passage))
+                    continue
+                if doc_id != last:
+                    for words in own:
+                        automaton.add(words)
+                    added, own = added or bool(own), []
+                last = doc_id
+                words = passage.split(" ")
+                matches = automaton.matches(words) if added else [0] * size
+                for begin, end in spans(matches):
+                    found.append((doc_id, doc_id, [start + begin for start in starts], end - begin, None))
+                if min(matches[WINDOW_WORDS - 1 :]) < WINDOW_WORDS:
+                    own.append(words)
+                    if split:
+                        held.append((doc_id, starts, passage))
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.string())
+            columns = zip(*found, strict=True) if found else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
+                ["place", "doc_id", "starts", "size", "passage"],
+            )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -376,10 +458,14 @@ def remove_repeated_passages(docs: DataFrame, shards: int = SHARDS) -> DataFrame
     )
     repeated = (
         with_lists(anchors, "anchors")
-        .mapInArrow(_passages, PASSAGES)
+        .mapInArrow(_passages, f"{PASSAGES}, apart boolean")
+        .repartition("place")
+        .sortWithinPartitions("place", "doc_id")
+        .mapInArrow(partial(_match, split=True), PASSAGES)
         .repartition("place")
         .sortWithinPartitions("place", "doc_id")
-        .mapInArrow(_match, SPANS)
+        .mapInArrow(_match, PASSAGES)
+        .select("doc_id", F.col("starts").alias("begins"), F.expr("transform(starts, s -> s + size)").alias("ends"))
     )
     return with_lists(repeated, "begins", "ends").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_text string"

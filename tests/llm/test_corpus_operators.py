@@ -249,6 +249,54 @@ def test_passages_shared_in_part_and_repeated_within_a_document(spark):
     assert removed == {0: 0} | dict.fromkeys(range(1, 60), 2 * len(WORDS)) | {60: 0, 61: 14, 62: 13, 63: 0}
 
 
+def match_in_rounds(rows: list[dict]) -> tuple[set, list[dict]]:
+    """The words removed, as (doc_id, place), and the rows that went to the second round."""
+
+    def ordered(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(sorted(rows, key=lambda row: (row["place"], row["doc_id"] or -1)))
+
+    middle = [row for batch in passages._match(iter([ordered(rows)]), split=True) for row in batch.to_pylist()]
+    last = [row for batch in passages._match(iter([ordered(middle)])) for row in batch.to_pylist()]
+    removed = {(row["doc_id"], start + i) for row in last for start in row["starts"] for i in range(row["size"])}
+    return removed, [row for row in middle if row["passage"]]
+
+
+def test_crowded_anchors_are_split_without_losing_a_window(monkeypatch):
+    # Made-up passages: a phrase of 12 or 13 words between words that vary.
+    rng = random.Random(6)
+    phrase = [f"w{i}" for i in range(13)]
+    rows = []
+    for i in range(400):
+        words = [*rng.choices("abcd", k=3), *phrase[: 12 + i % 2], *rng.choices("abcd", k=3)]
+        rows.append({"place": 7, "doc_id": i, "starts": [i], "size": len(words), "passage": " ".join(words), "apart": False})
+    whole, sent = match_in_rounds(rows)
+    assert whole and not sent
+    monkeypatch.setattr(passages, "STATES", 100)
+    split, sent = match_in_rounds(rows)
+    assert split == whole and sent
+    marked = [{"place": 7, "doc_id": None, "starts": None, "size": None, "passage": None, "apart": None}, *rows]
+    assert match_in_rounds(marked)[0] == whole
+
+
+def test_a_phrase_in_most_documents_equals_brute_force(spark):
+    """Made-up texts: one phrase of 12 words between few different words."""
+    rng = random.Random(8)
+    phrase = " ".join(f"w{i}" for i in range(12))
+    texts = [f"{' '.join(rng.choices('abcdef', k=3))} {phrase} {' '.join(rng.choices('abcdef', k=3))}" for _ in range(900)]
+    first: dict[tuple, int] = {}
+    wanted = {}
+    for i, text in enumerate(texts):
+        windows = [tuple(text.split()[at : at + 13]) for at in range(len(text.split()) - 12)]
+        for window in windows:
+            first.setdefault(window, i)
+        wanted[i] = len({at + k for at, window in enumerate(windows) if first[window] < i for k in range(13)})
+    # Small partitions are not crowded themselves and must still meet the windows of the large one.
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    large, small = rows.where("doc_id % 9 > 0").coalesce(1), rows.where("doc_id % 9 = 0").repartition(10)
+    found = by_id(passages.remove_repeated_passages(large.union(small)))
+    assert {i: row.n_removed for i, row in found.items()} == wanted
+
+
 def test_small_automata_find_the_same_spans(monkeypatch):
     # Passages with different places may share no 13 words, so their letters differ.
     rng = random.Random(4)
