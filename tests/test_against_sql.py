@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from reelmatch.plans import catalog, csv_exports, profiles, ratings, recommend
+from reelmatch.plans import audience, catalog, csv_exports, profiles, ratings, recommend
 
 CASES = {
     "cleaning_row_counts": (catalog.cleaning_row_counts, catalog.CLEANING_ROW_COUNTS_SQL),
@@ -36,6 +36,8 @@ CASES = {
     "ratings_ingest": (ratings.ratings_ingest, ratings.RATINGS_INGEST_SQL),
     "ratings_quarantine": (ratings.ratings_quarantine, ratings.RATINGS_QUARANTINE_SQL),
     "ratings_upsert_latest": (ratings.ratings_upsert_latest, ratings.RATINGS_UPSERT_LATEST_SQL),
+    "movie_rating_summary": (audience.movie_rating_summary, audience.MOVIE_RATING_SUMMARY_SQL),
+    "new_user_starter_lists": (audience.new_user_starter_lists, audience.NEW_USER_STARTER_LISTS_SQL),
     "csv_scan": (csv_exports.csv_scan, csv_exports.CSV_SCAN_SQL),
     "csv_quarantine": (csv_exports.csv_quarantine, csv_exports.CSV_QUARANTINE_SQL),
     "catalog_concat": (csv_exports.catalog_concat, csv_exports.CATALOG_CONCAT_SQL),
