@@ -76,6 +76,9 @@ def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     votes = (
         R.valid_versions(read_ratings(spark, folder))
         .join(owners, "movie_id")
+        .drop("movie_id")
+        # Dealt out first: the latest row is found by sorting, and tasks of the join can be large.
+        .repartition("line_no", "user_id")
         .groupBy("line_no", "user_id")
         .agg(latest)
         .groupBy("line_no")
