@@ -1,19 +1,26 @@
 """Matching misspelled names: an edit-distance join without comparing all pairs.
 
-A name of n characters is cut into ``EDITS + 1`` pieces.  If another name is
-within EDITS edits, at least one piece is unchanged in it and has moved by
-EDITS places at most.  So the known names are joined on their pieces, and the
-asked names on every substring that could be such a piece; only pairs that
-share one are compared.  The length n is part of the key.  Names with fewer
-characters than pieces have empty pieces, which any name of fitting length has.
+A name of n characters is cut into ``EDITS + 2`` pieces.  If another name is
+within EDITS edits, at least two pieces are unchanged in it, and how far they
+have moved takes edits too.  So the known names are joined on their pairs of
+pieces, and the asked names on every pair of substrings that could be such
+pieces; only names that share a pair are compared.  A single piece would not do:
+common words and years at the end are shared by ever more names as they grow
+in number.  The length n is part of the key.  Names with fewer characters than
+pieces have empty pieces, which any name of fitting length has.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDITS = 2
+PIECES = EDITS + 2
+# Two pieces, how far each has moved, and by how much the name is longer than theirs.
+FIELDS = ("i", "j", "i_moved", "j_moved", "longer")
 WHITE_SPACE = r"[ \t\r\n]+"
 
 
@@ -22,45 +29,46 @@ def normal_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), WHITE_SPACE, " "))
 
 
-def _piece(n: Column, i: Column) -> tuple[Column, Column]:
-    """Where piece ``i`` of a name of length ``n`` starts (from 0), and its length."""
-    start, end = (F.floor(n * at / F.lit(EDITS + 1)).cast("int") for at in (i, i + 1))
-    return start, end - start
-
-
-def _substring_keys(name: Column) -> Column:
-    """Every (length, piece number, text) that a name within EDITS edits of ``name`` can have."""
-    size = F.char_length(name)
-    lengths = F.sequence(F.greatest(size - EDITS, F.lit(0)), size + EDITS)
-    pieces, shifts = F.sequence(F.lit(0), F.lit(EDITS)), F.sequence(F.lit(-EDITS), F.lit(EDITS))
-
-    def key(n: Column, i: Column, shift: Column) -> Column:
-        start, length = _piece(n, i)
-        inside = (start + shift >= 0) & (start + shift + length <= size)
-        return F.when(inside, F.struct(n.alias("n"), i.alias("i"), F.substring(name, start + shift + 1, length).alias("text")))
-
-    nested = F.transform(lengths, lambda n: F.flatten(F.transform(pieces, lambda i: F.transform(shifts, lambda s: key(n, i, s)))))
-    return F.array_distinct(F.array_compact(F.flatten(nested)))
+def _pair_key(name: Column, n: Column, pair: Column) -> Column:
+    """A hash of the texts in ``name`` where a name of length ``n`` has a pair of pieces; null if outside.
 
-
-def _piece_keys(name: Column) -> Column:
-    n = F.char_length(name)
-
-    def key(i: Column) -> Column:
-        start, length = _piece(n, i)
-        return F.struct(n.alias("n"), i.alias("i"), F.substring(name, start + 1, length).alias("text"))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(EDITS)), key)
+    ``pair`` has the numbers of the pieces (i, j) and how far each has moved.
+    """
+    texts, inside = [], F.lit(True)
+    for piece, moved in (("i", "i_moved"), ("j", "j_moved")):
+        start, end = (F.floor(n * at / F.lit(PIECES)).cast("int") for at in (pair[piece], pair[piece] + 1))
+        inside &= (start + pair[moved] >= 0) & (end + pair[moved] <= F.char_length(name))
+        texts.append(F.substring(name, start + pair[moved] + 1, end - start))
+    return F.when(inside, F.xxhash64(n, pair["i"], pair["j"], *texts))
+
+
+def _pair_keys(name: Column, edits: int) -> Column:
+    """Keys of every pair of pieces that a name within ``edits`` edits of ``name`` can share with it."""
+    pairs = [
+        F.struct(*(F.lit(value).alias(field) for field, value in zip(FIELDS, (*pair, *moved), strict=True)))
+        for pair in combinations(range(PIECES), 2)
+        for moved in product(range(-edits, edits + 1), repeat=3)
+        # Edits before the first piece, between the two, and after the second.
+        if abs(moved[0]) + abs(moved[1] - moved[0]) + abs(moved[2] - moved[1]) <= edits
+    ]
+    keys = F.transform(F.array(*pairs), lambda pair: _pair_key(name, F.char_length(name) - pair["longer"], pair))
+    return F.array_distinct(F.array_compact(keys))
 
 
 def near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs within EDITS edits of the distinct names in ``asked`` and ``known`` (column ``name``).
 
-    Returns asked, known and distance.  Hot pieces, such as a common ending,
-    are spread by adaptive execution, which splits their side of the join.
+    Returns asked, known and distance.  Frequent pairs of pieces are spread by
+    adaptive execution, which splits their side of the join.
     """
-    left = asked.select(F.col("name").alias("asked"), F.explode(_substring_keys(F.col("name"))).alias("piece"))
-    right = known.select(F.col("name").alias("known"), F.explode(_piece_keys(F.col("name"))).alias("piece"))
+    # A set number of partitions is not merged; the work is large beside its input.
+    spread = 4 * asked.sparkSession.sparkContext.defaultParallelism
+    left, right = (
+        names.repartition(spread, "name").select(
+            F.col("name").alias(side), F.explode(_pair_keys(F.col("name"), edits)).alias("pair")
+        )
+        for names, side, edits in ((asked, "asked", EDITS), (known, "known", 0))
+    )
     distance = F.levenshtein("asked", "known", EDITS)
-    pairs = left.join(right, "piece").select("asked", "known", distance.alias("distance"))
+    pairs = left.join(right, "pair").select("asked", "known", distance.alias("distance"))
     return pairs.where(F.col("distance") >= 0).distinct()

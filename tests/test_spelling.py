@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from reelmatch.operators.spelling import EDITS, _pair_keys
 from reelmatch.plans.catalog import suggest_titles
 
 
@@ -51,3 +54,10 @@ def test_suggestions_equal_brute_force(spark):
     )
     assert found.columns == ["requested_title", "rank", "line_no", "movie_id", "title", "distance", "n_requests"]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_titles_that_share_one_piece_are_not_compared(spark):
+    names = [("red lighthouse (1997)", "big submarines (1997)", 0), ("red lighthouse (1997)", "red lighthouze (1998)", 1)]
+    rows = spark.createDataFrame(names, "asked string, known string, near int")
+    shared = F.size(F.array_intersect(_pair_keys(F.col("asked"), EDITS), _pair_keys(F.col("known"), 0)))
+    assert all((row.shared > 0) == bool(row.near) for row in rows.select("near", shared.alias("shared")).collect())
