@@ -228,12 +228,16 @@ def recommend_for_profiles(
         .join(order, "grank")
         .select("qid", "line_no", F.lit(0.0).alias("key"), "item")
     )
+    # Candidates and rated items meet in one shuffle by user, which the ranking uses too.
+    seen = rated.select("user_id", "line_no", F.lit(None).cast("double").alias("key"), F.lit(None).alias("item"))
     candidates = (
         positive.unionByName(zero)
-        .withColumnRenamed("qid", "user_id")
-        .join(rated.select("user_id", "line_no"), ["user_id", "line_no"], "left_anti")
-        .groupBy("user_id", "item")
-        .agg(F.max("key").alias("key"))
+        .select(F.col("qid").alias("user_id"), "line_no", "key", "item")
+        .unionByName(seen)
+        .repartition("user_id")
+        .groupBy("user_id", "line_no")
+        .agg(F.max("key").alias("key"), F.max("item").alias("item"), F.bool_or(F.col("item").isNull()).alias("seen"))
+        .where("not seen")
     )
     best = Window.partitionBy("user_id").orderBy(F.col("key").desc(), F.col("item.line_no"))
     return (
