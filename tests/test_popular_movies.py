@@ -6,6 +6,9 @@ from datetime import UTC, datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from reelmatch.operators import ratings as operators
 from reelmatch.operators.ratings import checked_rows
 from reelmatch.plans.audience import movie_rating_summary
 
@@ -54,3 +57,20 @@ def test_latest_ratings_are_sorted_where_they_are_dealt_to(spark, tmp_path, rati
     lines = summary._jdf.queryExecution().sparkPlan().toString().splitlines()
     sorting = [i for i, line in enumerate(lines) if "partial_max(struct(rated_epoch" in line]
     assert sorting and all("Exchange" in lines[i + 1] or "Exchange" in lines[i + 2] for i in sorting)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """A task holds 500 rows of a feed, and movies with over 100 count as busy."""
+    monkeypatch.setattr(operators, "TASK_ROWS", 500)
+    monkeypatch.setattr(operators, "BUSY_ROWS", 100)
+
+
+@pytest.mark.parametrize("known", [1, 2], ids=["busy movie known", "busy movie unknown"])
+def test_no_task_checks_most_of_a_large_feed(spark, small_partitions, small_tasks, ratings, known):
+    movies = spark.range(known, 4_001).withColumnRenamed("id", "movie_id")
+    tasks = operators.feed_tasks(ratings)
+    flagged = operators.flag_ratings(ratings, movies, tasks).withColumn("task", F.spark_partition_id())
+    assert max(row["count"] for row in flagged.groupBy("task").count().collect()) < 1_500
+    rejected = checked_rows(ratings, movies).where("reason = 'unknown_movie'")
+    assert rejected.count() == (400 if known == 1 else 7_600)
