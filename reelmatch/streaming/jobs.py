@@ -120,7 +120,8 @@ def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = R.checked_rows(batch, movies).persist(StorageLevel.DISK_ONLY)
+        tasks = R.feed_tasks(batch)
+        checked = R.checked_rows(batch, movies, tasks).persist(StorageLevel.DISK_ONLY)
         fresh = R.clean_rows(checked).withColumn("received_month", F.trunc("received_at", "month"))
         stored = _read_or_none(spark, clean_path)
         if stored is not None:
@@ -130,7 +131,8 @@ def ratings_batch_writer(movies: DataFrame, clean_path: str, quarantine_path: st
                 # batch, which are folders of the table, can repeat its rows.
                 earlier = stored.where(F.col("received_month").between(span["first"], span["last"]))
                 fresh = fresh.join(earlier, fresh.columns, "left_anti")
-        placed = fresh.hint("rebalance", F.col("received_month"))
+        # Each task gets as many rows, of a month or a few, however many a month has.
+        placed = fresh.repartitionByRange(tasks, "received_at", "user_id")
         placed.write.mode("append").partitionBy("received_month").parquet(clean_path)
         rejected = R.quarantine_rows(checked).withColumn("batch_id", F.lit(batch_id))
         seen = _read_or_none(spark, quarantine_path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmatch.operators import ratings as operators
 from reelmatch.operators.ratings import checked_rows
 from reelmatch.plans.audience import movie_rating_summary
+from reelmatch.streaming.jobs import ratings_stream_ingest
 
 RATINGS = "user_id long, movie_id long, rating double, rated_epoch long, received_at timestamp"
 NOW = datetime(2025, 6, 1, tzinfo=UTC)
@@ -74,3 +75,12 @@ def test_no_task_checks_most_of_a_large_feed(spark, small_partitions, small_task
     assert max(row["count"] for row in flagged.groupBy("task").count().collect()) < 1_500
     rejected = checked_rows(ratings, movies).where("reason = 'unknown_movie'")
     assert rejected.count() == (400 if known == 1 else 7_600)
+
+
+def test_a_month_with_most_ratings_is_written_by_many_tasks(spark, tmp_path, small_tasks, ratings):
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    movies = spark.createDataFrame([(1, 1, "One", "Drama")], "line_no long, movie_id long, title string, genres string")
+    movies.write.parquet(f"{tmp_path}/movies.parquet")
+    stored = ratings_stream_ingest(spark, str(tmp_path), out_root=f"{tmp_path}/out")
+    sizes = [row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 7_200 and max(sizes) < 1_500
