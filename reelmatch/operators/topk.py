@@ -181,8 +181,9 @@ def recommend_for_profiles(
     Returns user_id, rank (1..k), line_no, the attributes, key and score.
 
     Signatures are kept per user while fewer than k unrated items lie at
-    strictly better scores; each kept signature contributes its first ``k +
-    r`` items (r = the user's rated items in it), so at least k unrated ones.
+    strictly better scores; where b lie there, a kept signature contributes its
+    first ``k - b + r`` items (r = the user's rated items in it), so at least
+    the k - b unrated ones that the list may still need.
     Users with fewer than k positive unrated items are filled with the first
     unrated items of the catalog at score 0: the first ``R + 2k`` lines (R =
     the user's rated items) always hold k of them, since every positive item
@@ -215,7 +216,7 @@ def recommend_for_profiles(
     kept = scored.withColumn("better", F.sum("available").over(to_here) - F.sum("available").over(here)).where(
         (F.col("better") < k) & (F.col("available") > 0)
     )
-    last = F.least(F.col("available") + F.col("rated"), F.col("rated") + k)
+    last = F.col("rated") + F.least(F.col("available"), k - F.col("better"))
     positive = (
         kept.select("qid", "sig_id", "key", F.explode(F.sequence(F.lit(1).cast("long"), last)).alias("rank_in_sig"))
         .join(in_sig, ["sig_id", "rank_in_sig"])
